@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 SEASON_YEAR = 2026
 MICROS_PER_DAY = 86_400_000_000
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def trim_ascii(field: Column) -> Column:
