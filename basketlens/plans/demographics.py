@@ -238,6 +238,11 @@ JOIN user_info i ON i.user_id = b.user_id
 GROUP BY 1, 2
 """
 
+DAILY_BUYERS_SQL = """
+SELECT time_stamp, count(DISTINCT user_id) AS buyers FROM user_log
+WHERE action_type = 2 AND time_stamp IS NOT NULL GROUP BY time_stamp
+"""
+
 BUYER_COUNTS_CSV_LINES_SQL = f"""
 SELECT 'age' AS report, age_range AS key, coalesce(CAST(age_range AS VARCHAR), '""') || ',' || CAST(n AS VARCHAR) AS line
 FROM ({BUYER_AGE_COUNTS_SQL})

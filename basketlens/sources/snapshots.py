@@ -1,0 +1,67 @@
+"""A table kept as committed snapshots, for jobs that replace a whole table per batch.
+
+Each batch writes a complete new snapshot folder, then appends one row to a
+small commit log. Readers always see the last committed snapshot, so the table
+stays readable while the next one is written, and a batch that is replayed after
+a restart is recognised by its id and skipped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
+class SnapshotTable:
+    """Snapshots under ``root/v=<id>`` and a commit log under ``root/_commits``."""
+
+    def __init__(self, spark: SparkSession, root: str, keep_own: int = 2):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keep_own = keep_own
+        self._written: list[str] = []
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/_commits"
+
+    def latest_id(self) -> int | None:
+        """Id of the last committed snapshot, or None before the first commit."""
+        if not path_exists(self.spark, self._commits):
+            return None
+        row = self.spark.read.parquet(self._commits).agg(F.max("snapshot_id").alias("m")).first()
+        return None if row["m"] is None else int(row["m"])
+
+    def path_of(self, snapshot_id: int) -> str:
+        return f"{self.root}/v={snapshot_id}"
+
+    def read(self) -> DataFrame | None:
+        latest = self.latest_id()
+        return None if latest is None else self.spark.read.parquet(self.path_of(latest))
+
+    def commit(self, snapshot_id: int, df: DataFrame) -> DataFrame:
+        """Write ``df`` as snapshot ``snapshot_id`` and record it; returns the stored snapshot."""
+        path = self.path_of(snapshot_id)
+        df.write.mode("overwrite").parquet(path)
+        log = self.spark.createDataFrame([(int(snapshot_id), path)], "snapshot_id long, path string")
+        log.coalesce(1).write.mode("append").parquet(self._commits)
+        self._written.append(path)
+        # Only snapshots written by this object are ever removed, oldest first.
+        while len(self._written) > self.keep_own:
+            _delete(self.spark, self._written.pop(0))
+        return self.spark.read.parquet(path)
