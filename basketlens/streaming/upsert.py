@@ -38,13 +38,19 @@ def add_counts(current: DataFrame | None, delta: DataFrame) -> DataFrame:
     return both.groupBy("user_id", "merchant_id").agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
 
 
+def merge_batch(batch: DataFrame, batch_id: int, table_root: str) -> bool:
+    """Add one batch of log rows into the pair table; False when the batch id is already committed."""
+    table = SnapshotTable(batch.sparkSession, table_root)
+    latest = table.latest_id()
+    if latest is not None and latest >= batch_id:
+        return False
+    table.commit(batch_id, add_counts(table.read(), batch_pair_counts(batch)))
+    return True
+
+
 def start_pair_counts_upsert(log_stream: DataFrame, checkpoint: str, table_root: str, available_now: bool = True) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(batch.sparkSession, table_root)
-        latest = table.latest_id()
-        if latest is not None and latest >= batch_id:
-            return
-        table.commit(batch_id, add_counts(table.read(), batch_pair_counts(batch)))
+        merge_batch(batch, batch_id, table_root)
 
     writer = log_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
