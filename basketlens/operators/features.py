@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens import schemas
+from basketlens.session import ensure_checkpoint_dir, shuffle_partitions, static_partitioning
 
 GRAIN_KEYS = ["user_id", "merchant_id", "action_type", "cat_id", "item_id", "time_stamp"]
 PAIR_KEYS = ["user_id", "merchant_id"]
@@ -34,14 +35,46 @@ def action_grain(log: DataFrame) -> DataFrame:
     return log.groupBy(*GRAIN_KEYS).agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
-def grain_by_user(log: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """The grain hash-partitioned on ``user_id``, optionally kept to the users in ``users``."""
-    grain = action_grain(log).repartition("user_id")
+def grain_by_user(log: DataFrame, users: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+    """The grain hash-partitioned on ``user_id`` and checkpointed, optionally kept to ``users``.
+
+    The checkpoint writes the grain once to the shared checkpoint folder: every
+    feature below reads it instead of scanning and aggregating the log again,
+    a lost executor does not send the job back to the log, and the stored
+    partitioning on ``user_id`` spares the later aggregates their shuffles.
+    The semi join with ``users`` runs on the partitioned grain, not the raw log,
+    so a very active user is never shuffled row by row.
+    """
+    spark = log.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or shuffle_partitions(spark)
+    with static_partitioning(spark):
+        grain = action_grain(log).repartition(n, "user_id").checkpoint(eager=True)
     if users is not None:
         grain = grain.join(users.select("user_id").distinct(), "user_id", "left_semi")
     return grain
 
 
+# Ordering key of a (category, rows) candidate for the favourite category: more
+# rows first, then a non-NULL category, then the lower id. It is unique per
+# category, so ``max_by`` picks one winner, and it is a number, so the
+# aggregate stays a hash aggregate. Ids are shifted by 2^63 into [0, 2^64).
+_ID_SPAN = 2**64
+_ID_SHIFT = 2**63
+
+
+def _decimal(value: int) -> F.Column:
+    return F.lit(str(value)).cast("decimal(38,0)")
+
+
+def _favourite_key(rows: F.Column, cat: F.Column) -> F.Column:
+    present = F.when(cat.isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    tie = F.when(cat.isNull(), _decimal(0)).otherwise(
+        _decimal(_ID_SPAN) - (cat.cast("decimal(38,0)") + _decimal(_ID_SHIFT))
+    )
+    return (rows * 2 + present).cast("decimal(38,0)") * _decimal(_ID_SPAN + 1) + tie
+
+
 def family(grain: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     """The 17 features of one family for every key with at least one log row.
 
@@ -86,12 +119,7 @@ def family(grain: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
             F.sum(F.when(in_cats, n)).alias(f"{name}Count"),
             F.count(F.when(in_items, True)).alias(f"{name}ItemNum"),
             F.count(F.when(in_cats & value.isNotNull(), True)).alias(f"{name}CatNum"),
-            F.min(
-                F.when(
-                    in_cats,
-                    F.struct((-n).alias("neg_rows"), value.isNull().alias("missing"), value.alias("cat")),
-                )
-            ).alias(f"{name}Best"),
+            F.max_by(value, F.when(in_cats, _favourite_key(n, value))).alias(f"{name}Best"),
         ]
     aggs.append(F.count(F.when((kind == _DAYS) & value.isNotNull(), True)).alias("ActionDays"))
     wide = long.groupBy(*keys).agg(*aggs)
@@ -103,7 +131,7 @@ def family(grain: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
             if measure == "Count":
                 col = F.col(f"{name}Count")
             elif measure == "CatMost":
-                col = F.col(f"{name}Best.cat")
+                col = F.col(f"{name}Best")
             else:
                 col = F.when(present, F.col(f"{name}{measure}"))
             out.append(col.cast("long").alias(f"{prefix}{name}{measure}"))

@@ -1,8 +1,10 @@
 """The repeat-purchase feature matrix: profile, 17 pair and 17 user features per labelled pair.
 
-``feature_matrix`` is one plan: the log grain is partitioned on ``user_id`` and
-kept to labelled users, both families are aggregated from it without further
-shuffles, and three left joins put them, and the profile, on the labelled pairs.
+``feature_matrix`` reads the log once into a checkpointed grain partitioned on
+``user_id``; both families are aggregated from it without further shuffles, and
+three left joins put them, and the profile, on the labelled pairs. Only the
+per-pair family (one row per active pair) is shuffled again, for the join on
+(user, merchant); the per-user family joins on ``user_id`` where it lies.
 The block functions produce the same columns as four separate tables, the layout
 in which the features are exchanged as comma-separated folders.
 """
@@ -107,7 +109,7 @@ def user_active_days(log: DataFrame) -> DataFrame:
 def feature_matrix(log: DataFrame, info: DataFrame, pairs: DataFrame) -> DataFrame:
     """One 39-column row per distinct labelled pair; NULLs are never filled."""
     spine = labelled_pairs(pairs)
-    grain = fam.grain_by_user(log, users=spine)
+    grain = fam.grain_by_user(log)
     profile = one_per_user(info).select("user_id", "age_range", "gender")
     matrix = (
         spine.join(fam.pair_family(grain), fam.PAIR_KEYS, "left")
@@ -120,7 +122,7 @@ def feature_matrix(log: DataFrame, info: DataFrame, pairs: DataFrame) -> DataFra
 def feature_block(log: DataFrame, info: DataFrame | None, pairs: DataFrame, name: str) -> DataFrame:
     """One of the four feature blocks on the labelled pairs."""
     spine = labelled_pairs(pairs)
-    grain = fam.grain_by_user(log, users=spine)
+    grain = fam.grain_by_user(log)
     if name.startswith("pair"):
         block = spine.join(fam.pair_family(grain), fam.PAIR_KEYS, "left")
     else:

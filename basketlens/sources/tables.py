@@ -19,9 +19,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` and cast it to ``schema``, column by column."""
+    """Read ``<data_dir>/<name>.parquet`` and cast it to ``schema``, column by column.
+
+    Columns already of the right type are selected as they are, so the plan keeps
+    the scan's own columns (a no-op cast would only add a renaming projection).
+    """
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(
+        [F.col(f.name) if types.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 def user_log(spark: SparkSession, data_dir: str) -> DataFrame:
