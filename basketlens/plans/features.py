@@ -119,10 +119,12 @@ def feature_matrix(log: DataFrame, info: DataFrame, pairs: DataFrame) -> DataFra
     return _typed(matrix, schemas.MATRIX_COLUMNS)
 
 
-def feature_block(log: DataFrame, info: DataFrame | None, pairs: DataFrame, name: str) -> DataFrame:
-    """One of the four feature blocks on the labelled pairs."""
+def feature_block(
+    log: DataFrame, info: DataFrame | None, pairs: DataFrame, name: str, grain: DataFrame | None = None
+) -> DataFrame:
+    """One of the four feature blocks on the labelled pairs (``grain`` may be shared between blocks)."""
     spine = labelled_pairs(pairs)
-    grain = fam.grain_by_user(log)
+    grain = grain if grain is not None else fam.grain_by_user(log)
     if name.startswith("pair"):
         block = spine.join(fam.pair_family(grain), fam.PAIR_KEYS, "left")
     else:
@@ -159,9 +161,13 @@ def read_matrix_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def matrix_via_blocks(spark: SparkSession, log: DataFrame, info: DataFrame, pairs: DataFrame, out_dir: str) -> DataFrame:
-    """Write the four blocks as CSV folders, merge them back, and write the headed matrix CSV."""
+    """Write the four blocks as CSV folders, merge them back, and write the headed matrix CSV.
+
+    The log is read and reduced to its grain once for all four blocks.
+    """
+    grain = fam.grain_by_user(log)
     for name in BLOCKS:
-        write_block(feature_block(log, info, pairs, name), f"{out_dir}/blocks/{name}")
+        write_block(feature_block(log, info, pairs, name, grain=grain), f"{out_dir}/blocks/{name}")
     merged = merge_blocks({name: read_block(spark, f"{out_dir}/blocks/{name}", name) for name in BLOCKS})
     write_matrix_csv(merged, f"{out_dir}/matrix")
     return read_matrix_csv(spark, f"{out_dir}/matrix")
