@@ -42,3 +42,27 @@ def ranking_report_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_pair_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sale-day rankings as '(id,n)' lines, each written as one ordered text file."""
     return _lines(spark, data_dir, "ranking_pair_lines", lambda rank, key, n: pair_line(key, n))
+
+
+# Reference SQL (DuckDB), built on the ranking SQL.
+
+
+def _lines_sql(fmt_items: str, fmt_merchants: str) -> str:
+    from basketlens.plans.popularity import POPULAR_ITEMS_DAY_SQL, POPULAR_MERCHANTS_YOUNG_SQL
+
+    return f"""
+SELECT 'items' AS report, rank, {fmt_items} AS line FROM ({POPULAR_ITEMS_DAY_SQL})
+UNION ALL
+SELECT 'merchants', rank, {fmt_merchants} FROM ({POPULAR_MERCHANTS_YOUNG_SQL})
+"""
+
+
+RANKING_REPORT_LINES_SQL = _lines_sql(
+    "CAST(rank AS VARCHAR) || ': ' || CAST(item_id AS VARCHAR) || ', ' || CAST(n AS VARCHAR)",
+    "CAST(rank AS VARCHAR) || ': ' || CAST(merchant_id AS VARCHAR) || ', ' || CAST(n AS VARCHAR)",
+)
+
+RANKING_PAIR_LINES_SQL = _lines_sql(
+    "'(' || CAST(item_id AS VARCHAR) || ',' || CAST(n AS VARCHAR) || ')'",
+    "'(' || CAST(merchant_id AS VARCHAR) || ',' || CAST(n AS VARCHAR) || ')'",
+)

@@ -101,3 +101,21 @@ def test_feature_plan_has_no_expand_or_python(spark, sf001):
     plan = _plan(matrix)
     assert "Expand" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ranking_lines_match_sql(spark, sf001):
+    from basketlens.plans import reports
+
+    from .helpers import assert_matches_sql, duck
+
+    con = duck(sf001)
+    assert_matches_sql(reports.ranking_report_lines_job(spark, sf001), con, reports.RANKING_REPORT_LINES_SQL)
+    assert_matches_sql(reports.ranking_pair_lines_job(spark, sf001), con, reports.RANKING_PAIR_LINES_SQL)
+
+
+def test_counts_csv_lines_match_sql(spark, odd):
+    from .helpers import assert_matches_sql, duck
+
+    assert_matches_sql(
+        demographics.buyer_counts_csv_lines_job(spark, odd), duck(odd), demographics.BUYER_COUNTS_CSV_LINES_SQL
+    )
