@@ -27,14 +27,22 @@ def _delete(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+# Snapshot folders this process has committed, per table root, oldest first.
+_WRITTEN: dict[str, list[str]] = {}
+
+
 class SnapshotTable:
-    """Snapshots under ``root/v=<id>`` and a commit log under ``root/_commits``."""
+    """Snapshots under ``root/v=<id>`` and a commit log under ``root/_commits``.
+
+    Older snapshots are removed only if this same process wrote them, keeping the
+    last ``keep_own`` so that a reader of the previous snapshot can finish.
+    """
 
     def __init__(self, spark: SparkSession, root: str, keep_own: int = 2):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keep_own = keep_own
-        self._written: list[str] = []
+        self._written = _WRITTEN.setdefault(self.root, [])
 
     @property
     def _commits(self) -> str:
