@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens import schemas
-from basketlens.functions.columns import csv_key_line, pair_line, shortest_double_text
+from basketlens.functions.columns import csv_key_line, shortest_double_text
 from basketlens.operators.filters import fill_age, fill_gender, on_day, with_action
 from basketlens.session import work_dir
 from basketlens.sources import csv_io, tables
