@@ -8,24 +8,38 @@ from pyspark.sql import functions as F
 from basketlens.operators.filters import fill_age, fill_gender
 
 
+# A 32-bit code shifted into [0, 2^32), with NULL as 2^32 so that it sorts last.
+_CODE_SPAN = 2**32
+_CODE_SHIFT = 2**31
+_DEC = "decimal(38,0)"
+
+
+def _code_rank(code: F.Column) -> F.Column:
+    return F.when(code.isNull(), F.lit(str(_CODE_SPAN)).cast(_DEC)).otherwise(
+        code.cast(_DEC) + F.lit(str(_CODE_SHIFT)).cast(_DEC)
+    )
+
+
+def _code_back(rank: F.Column) -> F.Column:
+    return F.when(rank != F.lit(str(_CODE_SPAN)).cast(_DEC), (rank - F.lit(str(_CODE_SHIFT)).cast(_DEC)).cast("int"))
+
+
 def one_per_user(info: DataFrame) -> DataFrame:
     """One deterministic profile per user: lowest age, then lowest gender, NULLs last.
 
-    ``min`` over a struct is a plain partial aggregate, so a user with many rows
-    never needs its rows in one place.
+    The (age, gender) choice is encoded as one number whose minimum is the wanted
+    row, so the pick is a plain partially aggregated ``min`` (a hash aggregate),
+    and a user with many rows never needs its rows in one place.
     """
-    pick = F.min(
-        F.struct(
-            F.col("age_range").isNull().alias("age_missing"),
-            F.col("age_range").alias("age_range"),
-            F.col("gender").isNull().alias("gender_missing"),
-            F.col("gender").alias("gender"),
-        )
-    ).alias("pick")
-    return info.groupBy("user_id").agg(pick, F.count(F.lit(1)).alias("rows")).select(
+    span = F.lit(str(_CODE_SPAN + 1)).cast(_DEC)
+    key = _code_rank(F.col("age_range")) * span + _code_rank(F.col("gender"))
+    per_user = info.groupBy("user_id").agg(F.min(key).alias("pick"), F.count(F.lit(1)).alias("rows"))
+    gender_rank = F.pmod(F.col("pick"), span)
+    age_rank = ((F.col("pick") - gender_rank) / span).cast(_DEC)
+    return per_user.select(
         "user_id",
-        F.col("pick.age_range").alias("age_range"),
-        F.col("pick.gender").alias("gender"),
+        _code_back(age_rank).alias("age_range"),
+        _code_back(gender_rank).alias("gender"),
         F.col("rows").cast("long").alias("rows"),
     )
 

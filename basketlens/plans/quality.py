@@ -80,7 +80,8 @@ def train_pairs_without_activity(pairs: DataFrame, log: DataFrame) -> DataFrame:
     spine = pairs.groupBy("user_id", "merchant_id").agg(F.max("label").alias("label"))
     active_pairs = log.select("user_id", "merchant_id").distinct()
     idle = spine.join(active_pairs, ["user_id", "merchant_id"], "left_anti")
-    active_users = log.select("user_id").distinct().withColumn("user_active", F.lit(True))
+    # Active users come from the distinct pairs, so the log is scanned once.
+    active_users = active_pairs.select("user_id").distinct().withColumn("user_active", F.lit(True))
     return idle.join(active_users, "user_id", "left").select(
         "user_id", "merchant_id", "label", F.coalesce(F.col("user_active"), F.lit(False)).alias("user_active")
     )

@@ -100,3 +100,13 @@ def test_blocks_merge_to_matrix(spark, t, scratch):
     direct = features.feature_matrix(log, info, pairs)
     assert via_blocks.columns == direct.columns == schemas.MATRIX_COLUMNS
     assert sorted(via_blocks.collect()) == sorted(direct.collect())
+
+
+def test_one_profile_per_user_orders_nulls_last_over_full_int_range(spark):
+    from basketlens.operators.profiles import one_per_user
+
+    # Made-up profile rows, including the extreme 32-bit codes.
+    rows = [(1, 3, None), (1, None, 1), (2, None, None), (3, -5, 2**31 - 1), (3, -5, -(2**31)), (4, 2, 1), (4, 2, 1)]
+    info = spark.createDataFrame(rows, schemas.USER_INFO)
+    got = {r["user_id"]: (r["age_range"], r["gender"], r["rows"]) for r in one_per_user(info).collect()}
+    assert got == {1: (3, None, 2), 2: (None, None, 1), 3: (-5, -(2**31), 2), 4: (2, 1, 2)}
