@@ -30,12 +30,19 @@ USER_KEYS = ["user_id"]
 _CATS, _ITEMS, _DAYS = 0, 1, 2
 
 
-def action_grain(log: DataFrame) -> DataFrame:
-    """Rows per (user, merchant, action, category, item, day), every code and NULL kept."""
-    return log.groupBy(*GRAIN_KEYS).agg(F.count(F.lit(1)).cast("long").alias("n"))
+def action_grain(log: DataFrame, weight: str | None = None) -> DataFrame:
+    """Rows per (user, merchant, action, category, item, day), every code and NULL kept.
+
+    With ``weight``, ``log`` is itself a grain (such as stored batch grains) and
+    its row counts in that column are summed instead of rows being counted.
+    """
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    return log.groupBy(*GRAIN_KEYS).agg(rows.cast("long").alias("n"))
 
 
-def grain_by_user(log: DataFrame, users: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+def grain_by_user(
+    log: DataFrame, users: DataFrame | None = None, partitions: int | None = None, weight: str | None = None
+) -> DataFrame:
     """The grain hash-partitioned on ``user_id`` and checkpointed, optionally kept to ``users``.
 
     The checkpoint writes the grain once to the shared checkpoint folder: every
@@ -49,7 +56,7 @@ def grain_by_user(log: DataFrame, users: DataFrame | None = None, partitions: in
     ensure_checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
     with static_partitioning(spark):
-        grain = action_grain(log).repartition(n, "user_id").checkpoint(eager=True)
+        grain = action_grain(log, weight).repartition(n, "user_id").checkpoint(eager=True)
     if users is not None:
         grain = grain.join(users.select("user_id").distinct(), "user_id", "left_semi")
     return grain

@@ -106,10 +106,13 @@ def user_active_days(log: DataFrame) -> DataFrame:
 # Features on the labelled pairs.
 
 
-def feature_matrix(log: DataFrame, info: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One 39-column row per distinct labelled pair; NULLs are never filled."""
+def feature_matrix(log: DataFrame, info: DataFrame, pairs: DataFrame, weight: str | None = None) -> DataFrame:
+    """One 39-column row per distinct labelled pair; NULLs are never filled.
+
+    ``weight`` names a row-count column when ``log`` holds grain rows rather than actions.
+    """
     spine = labelled_pairs(pairs)
-    grain = fam.grain_by_user(log)
+    grain = fam.grain_by_user(log, weight=weight)
     profile = one_per_user(info).select("user_id", "age_range", "gender")
     matrix = (
         spine.join(fam.pair_family(grain), fam.PAIR_KEYS, "left")
