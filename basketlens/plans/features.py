@@ -166,11 +166,15 @@ def read_matrix_csv(spark: SparkSession, path: str) -> DataFrame:
 def matrix_via_blocks(spark: SparkSession, log: DataFrame, info: DataFrame, pairs: DataFrame, out_dir: str) -> DataFrame:
     """Write the four blocks as CSV folders, merge them back, and write the headed matrix CSV.
 
-    The log is read and reduced to its grain once for all four blocks.
+    The blocks are column sets of one matrix plan, stored once as Parquet, so the
+    log is read and aggregated once for all four; merging then works only from
+    the comma-separated block folders.
     """
-    grain = fam.grain_by_user(log)
-    for name in BLOCKS:
-        write_block(feature_block(log, info, pairs, name, grain=grain), f"{out_dir}/blocks/{name}")
+    stored = f"{out_dir}/matrix_table"
+    feature_matrix(log, info, pairs).write.mode("overwrite").parquet(stored)
+    matrix = spark.read.parquet(stored)
+    for name, columns in BLOCKS.items():
+        write_block(matrix.select("user_id", "merchant_id", *columns), f"{out_dir}/blocks/{name}")
     merged = merge_blocks({name: read_block(spark, f"{out_dir}/blocks/{name}", name) for name in BLOCKS})
     write_matrix_csv(merged, f"{out_dir}/matrix")
     return read_matrix_csv(spark, f"{out_dir}/matrix")
