@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens import schemas
-from basketlens.functions.columns import is_engagement
+from basketlens.functions.columns import is_engagement, season_date
 from basketlens.operators.profiles import one_per_user
 from basketlens.sources import tables
 
@@ -67,6 +67,31 @@ def merchant_action_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def _mmdd(date: F.Column) -> F.Column:
+    return (F.month(date) * 100 + F.dayofmonth(date)).cast("int")
+
+
+def pair_conversion_days(log: DataFrame) -> DataFrame:
+    """Per (user, merchant) with a view and a purchase on real days: first view day,
+    first purchase day (both MMDD) and the calendar days between them (negative
+    when the first purchase came before the first view). One partial aggregate.
+    """
+    day = season_date(F.col("time_stamp"))
+    dated = log.where(day.isNotNull()).withColumn("day", day)
+    firsts = dated.groupBy("user_id", "merchant_id").agg(
+        F.min(F.when(F.col("action_type") == schemas.VIEW, F.col("day"))).alias("first_view"),
+        F.min(F.when(F.col("action_type") == schemas.BUY, F.col("day"))).alias("first_buy"),
+    )
+    both = firsts.where(F.col("first_view").isNotNull() & F.col("first_buy").isNotNull())
+    return both.select(
+        "user_id",
+        "merchant_id",
+        _mmdd(F.col("first_view")).alias("first_view_day"),
+        _mmdd(F.col("first_buy")).alias("first_buy_day"),
+        F.datediff(F.col("first_buy"), F.col("first_view")).cast("int").alias("days_to_buy"),
+    )
+
+
 def labelled_pairs(pairs: DataFrame) -> DataFrame:
     """One row per distinct labelled (user, merchant) with its label."""
     return pairs.groupBy("user_id", "merchant_id").agg(F.max("label").cast("int").alias("label"))
@@ -112,6 +137,10 @@ def merchant_action_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_action_counts(tables.user_log(spark, data_dir))
 
 
+def pair_conversion_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pair_conversion_days(tables.user_log(spark, data_dir))
+
+
 def merchant_repeat_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_repeat_rates(tables.train_pairs(spark, data_dir))
 
@@ -169,3 +198,20 @@ SELECT prof.age_range, prof.gender, count(*) AS pairs, count(*) FILTER (WHERE la
 FROM p LEFT JOIN prof ON p.user_id = prof.user_id
 GROUP BY 1, 2
 """
+
+PAIR_CONVERSION_DAYS_SQL = """
+WITH d AS (
+  SELECT user_id, merchant_id, action_type,
+         CAST(try_strptime(printf('2026%04d', time_stamp), '%Y%m%d') AS DATE) AS day
+  FROM user_log),
+f AS (
+  SELECT user_id, merchant_id,
+         min(day) FILTER (WHERE action_type = 0) AS first_view,
+         min(day) FILTER (WHERE action_type = 2) AS first_buy
+  FROM d WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, merchant_id,
+       CAST(month(first_view) * 100 + day(first_view) AS INTEGER) AS first_view_day,
+       CAST(month(first_buy) * 100 + day(first_buy) AS INTEGER) AS first_buy_day,
+       CAST(first_buy - first_view AS INTEGER) AS days_to_buy
+FROM f WHERE first_view IS NOT NULL AND first_buy IS NOT NULL
+"""

@@ -119,6 +119,17 @@ def popular_items_per_category(log: DataFrame, day: int = schemas.SALE_DAY, k: i
     return top_k_per_group(counts, "cat_id", "item_id", k)
 
 
+def merchant_top_items(log: DataFrame, day: int = schemas.SALE_DAY, k: int = TOP_K_PER_GROUP) -> DataFrame:
+    """Top ``k`` items on ``day`` within each merchant: the merchant-side view of the item ranking.
+
+    Counts are partial aggregates on (merchant, item), so the hot merchant costs one
+    row per item per task; the per-merchant cut keeps at most ``k`` rows per task
+    before its shuffle.
+    """
+    counts = day_engagements(log, day).groupBy("merchant_id", "item_id").agg(_count())
+    return top_k_per_group(counts, "merchant_id", "item_id", k)
+
+
 def write_ranking(spark: SparkSession, ranking: DataFrame, key: str, out_dir: str) -> DataFrame:
     """Store a ranking as a table and as one ordered 'rank: id, n' text file.
 
@@ -182,6 +193,10 @@ def popular_merchants_by_gender_job(spark: SparkSession, data_dir: str) -> DataF
     return popular_merchants_by_gender(tables.user_log(spark, data_dir), tables.user_info(spark, data_dir))
 
 
+def merchant_top_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merchant_top_items(tables.user_log(spark, data_dir))
+
+
 def popular_items_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular_items_per_category(tables.user_log(spark, data_dir))
 
@@ -265,3 +280,12 @@ FROM (SELECT cat_id, item_id, count(*) AS n FROM user_log
       GROUP BY cat_id, item_id)
 QUALIFY rank <= 10
 """
+
+MERCHANT_TOP_ITEMS_SQL = """
+SELECT merchant_id, CAST(row_number() OVER (PARTITION BY merchant_id ORDER BY n DESC, item_id) AS BIGINT) AS rank,
+       item_id, n
+FROM (SELECT merchant_id, item_id, count(*) AS n FROM user_log
+      WHERE time_stamp = 1111 AND action_type IS NOT NULL AND action_type <> 0
+      GROUP BY merchant_id, item_id)
+QUALIFY rank <= 10
+"""

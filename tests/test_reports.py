@@ -13,6 +13,8 @@ LOG_QUERIES = [
     (popularity.popular_items, popularity.POPULAR_ITEMS_DAY_SQL),
     (popularity.popular_items_every_day, popularity.POPULAR_ITEMS_EVERY_DAY_SQL),
     (popularity.popular_items_per_category, popularity.POPULAR_ITEMS_PER_CATEGORY_SQL),
+    (popularity.merchant_top_items, popularity.MERCHANT_TOP_ITEMS_SQL),
+    (activity.pair_conversion_days, activity.PAIR_CONVERSION_DAYS_SQL),
     (demographics.buyers_on_day, demographics.BUYERS_ON_DAY_SQL),
     (quality.quality_report, quality.LOG_QUALITY_REPORT_SQL),
     (quality.duplicate_rows, quality.DUPLICATE_LOG_ROWS_SQL),
