@@ -34,9 +34,32 @@ def parse_integer(field: Column, data_type: T.DataType) -> Column:
     return F.when(field.rlike(_INTEGER_TEXT), field.try_cast(data_type))
 
 
+# Days in each month of the season year 2026 (not a leap year), January to December.
+MONTH_DAYS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+# Days since 1970-01-01 of 1 January 2026.
+SEASON_YEAR_START = 20454
+
+
+def season_epoch_day(time_stamp: Column) -> Column:
+    """Days since 1970-01-01 of an MMDD day number in 2026, or NULL if no such day exists.
+
+    Plain integer arithmetic with a month table, no text parsing per row.
+    """
+    month = F.floor(time_stamp / 100)
+    day = time_stamp % 100
+    before = [0]
+    for days in MONTH_DAYS[:-1]:
+        before.append(before[-1] + days)
+    index = F.when(month.between(1, 12), month.cast("int"))
+    month_len = F.try_element_at(F.array(*[F.lit(d) for d in MONTH_DAYS]), index)
+    month_start = F.try_element_at(F.array(*[F.lit(d) for d in before]), index)
+    valid = (time_stamp >= 0) & month.between(1, 12)
+    return F.when(valid & (day >= 1) & (day <= month_len), F.lit(SEASON_YEAR_START) + month_start + day - 1)
+
+
 def season_date(time_stamp: Column) -> Column:
     """The 2026 calendar date of an MMDD day number, or NULL if no such day exists."""
-    return F.try_to_date(F.format_string(f"{SEASON_YEAR}%04d", time_stamp), "yyyyMMdd")
+    return F.date_from_unix_date(season_epoch_day(time_stamp))
 
 
 def utc_epoch_day(ts: Column) -> Column:

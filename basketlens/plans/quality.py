@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens import schemas
-from basketlens.functions.columns import season_date, utc_epoch_day
+from basketlens.functions.columns import season_epoch_day, utc_epoch_day
 from basketlens.operators import profiles
 from basketlens.session import work_dir
 from basketlens.sources import tables
@@ -38,14 +38,15 @@ def duplicate_rows(log: DataFrame) -> DataFrame:
 
 
 def _delay_days(log_day: F.Column, arrived_at: F.Column) -> F.Column:
-    return (utc_epoch_day(arrived_at) - F.unix_date(log_day)).cast("int")
+    """Whole days from the action day (days since 1970) to the UTC date of arrival."""
+    return (utc_epoch_day(arrived_at) - log_day).cast("int")
 
 
 def quality_report(log: DataFrame) -> DataFrame:
     """One (metric, value) row per check; every value is a count of log rows."""
     grouped = distinct_rows(log)
     copies = F.col("copies")
-    day = season_date(F.col("time_stamp"))
+    day = season_epoch_day(F.col("time_stamp"))
     good_day = day.isNotNull() & F.col("time_stamp").between(SEASON_FIRST_DAY, SEASON_LAST_DAY)
 
     def weighted(cond: F.Column) -> F.Column:
@@ -66,7 +67,7 @@ def quality_report(log: DataFrame) -> DataFrame:
 
 def late_arrivals_by_day(log: DataFrame) -> DataFrame:
     """Per real calendar day: rows, rows that arrived on a later UTC date, and the largest delay."""
-    day = season_date(F.col("time_stamp"))
+    day = season_epoch_day(F.col("time_stamp"))
     dated = log.select("time_stamp", _delay_days(day, F.col("arrived_at")).alias("delay")).where(day.isNotNull())
     return dated.groupBy("time_stamp").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
