@@ -1,10 +1,12 @@
 """Raw comma-separated feeds: parse lines into typed rows and quarantine lines that are not clean.
 
 The feeds arrive as one row per text line (``line_id, file_name, line_no, line``).
-Parsing is pure column work: split on commas, trim ASCII blanks with a
-higher-order ``transform``, and read each field with a strict integer pattern
-plus ``try_cast``, so a bad field becomes NULL instead of failing the job. It is
-a map-only plan: no shuffle, every line handled where it is read.
+Parsing is pure column work: split on commas, trim ASCII blanks from each
+field, and read each field with a strict integer pattern plus ``try_cast``, so a
+bad field becomes NULL instead of failing the job. It is a map-only plan: no
+shuffle, every line handled where it is read. All expressions are built-in and
+code-generated; the split of a line is a common subexpression that each
+operator evaluates once per row.
 """
 
 from __future__ import annotations
@@ -23,12 +25,18 @@ LOG_LAYOUT = [(f.name, f.dataType) for f in schemas.LOG_FIELDS.fields]
 PROFILE_LAYOUT = [(f.name, f.dataType) for f in schemas.USER_INFO.fields]
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", F.transform(split_fields(F.col("line")), trim_ascii))
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Adds ``n_fields`` and the first ``width`` trimmed fields ``f0``, ``f1``, ... (NULL when missing)."""
+    parts = split_fields(F.col("line"))
+    return lines.select(
+        "*",
+        F.size(parts).alias("n_fields"),
+        *[trim_ascii(F.get(parts, i)).alias(f"f{i}") for i in range(width)],
+    )
 
 
 def _field(i: int) -> Column:
-    return F.get(F.col("fields"), i)
+    return F.col(f"f{i}")
 
 
 def _is_header() -> Column:
@@ -40,7 +48,7 @@ def parse_lines(lines: DataFrame, layout: list[tuple[str, T.DataType]]) -> DataF
 
     Missing trailing fields are NULL; fields after the last are ignored.
     """
-    parsed = _with_fields(lines).where(~_is_header())
+    parsed = _with_fields(lines, len(layout)).where(~_is_header())
     typed = parsed.select(
         "line_id", *[parse_integer(_field(i), dtype).alias(name) for i, (name, dtype) in enumerate(layout)]
     )
@@ -54,21 +62,23 @@ def quarantine_lines(lines: DataFrame, layout: list[tuple[str, T.DataType]]) ->
     field empty or an integer that fits its column.
     """
     width = len(layout)
-    checked = _with_fields(lines).where(~_is_header())
+    checked = _with_fields(lines, width).where(~_is_header())
     bad_field = F.lit(False)
     for i, (_, dtype) in enumerate(layout):
         f = _field(i)
         bad_field = bad_field | ~((f == F.lit("")) | is_integer_text(f, dtype))
     reason = (
         F.when(F.col("line") == F.lit(""), F.lit("empty_line"))
-        .when(F.size("fields") < width, F.lit("too_few_fields"))
-        .when(F.size("fields") > width, F.lit("too_many_fields"))
+        .when(F.col("n_fields") < width, F.lit("too_few_fields"))
+        .when(F.col("n_fields") > width, F.lit("too_many_fields"))
         .when(_field(0) == F.lit(""), F.lit("missing_user_id"))
         .when(bad_field, F.lit("bad_field"))
     )
-    return checked.select("line_id", "file_name", "line_no", "line", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    # Rows are kept by exploding a zero- or one-element array rather than by a filter
+    # on ``reason``: a filter would be pushed below the field projection and evaluate
+    # every field check again inside its conditional branches.
+    listed = F.when(reason.isNotNull(), F.array(reason)).otherwise(F.array().cast("array<string>"))
+    return checked.select("line_id", "file_name", "line_no", "line", F.explode(listed).alias("reason"))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
