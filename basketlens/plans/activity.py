@@ -48,7 +48,7 @@ def item_action_counts(log: DataFrame) -> DataFrame:
     )
     return counts.withColumn(
         "buy_per_view",
-        F.when(F.col("views") > 0, F.col("buys").cast("double") / F.col("views").cast("double")),
+        F.try_divide(F.col("buys").cast("double"), F.when(F.col("views") > 0, F.col("views").cast("double"))),
     )
 
 
