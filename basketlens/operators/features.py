@@ -40,26 +40,22 @@ def action_grain(log: DataFrame, weight: str | None = None) -> DataFrame:
     return log.groupBy(*GRAIN_KEYS).agg(rows.cast("long").alias("n"))
 
 
-def grain_by_user(
-    log: DataFrame, users: DataFrame | None = None, partitions: int | None = None, weight: str | None = None
-) -> DataFrame:
-    """The grain hash-partitioned on ``user_id`` and checkpointed, optionally kept to ``users``.
+def grain_by_user(log: DataFrame, partitions: int | None = None, weight: str | None = None) -> DataFrame:
+    """The grain hash-partitioned on ``user_id`` into ``partitions`` parts and checkpointed.
 
     The checkpoint writes the grain once to the shared checkpoint folder: every
     feature below reads it instead of scanning and aggregating the log again,
-    a lost executor does not send the job back to the log, and the stored
-    partitioning on ``user_id`` spares the later aggregates their shuffles.
-    The semi join with ``users`` runs on the partitioned grain, not the raw log,
-    so a very active user is never shuffled row by row.
+    a lost executor does not send the job back to the log, and the recorded
+    partitioning on ``user_id`` spares the later aggregates their shuffles
+    (the grain job is planned without adaptive execution so that the
+    partitioning is fixed and recorded). ``partitions`` defaults to
+    ``spark.sql.shuffle.partitions``.
     """
     spark = log.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
     with static_partitioning(spark):
-        grain = action_grain(log, weight).repartition(n, "user_id").checkpoint(eager=True)
-    if users is not None:
-        grain = grain.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    return grain
+        return action_grain(log, weight).repartition(n, "user_id").checkpoint(eager=True)
 
 
 # Ordering key of a (category, rows) candidate for the favourite category: more
