@@ -119,3 +119,13 @@ def test_counts_csv_lines_match_sql(spark, odd):
     assert_matches_sql(
         demographics.buyer_counts_csv_lines_job(spark, odd), duck(odd), demographics.BUYER_COUNTS_CSV_LINES_SQL
     )
+
+
+def test_day_reports_prune_a_day_partitioned_log(spark, sf001, scratch):
+    original = tables.user_log(spark, sf001)
+    quality.write_day_partitioned(original, scratch + "/user_log.parquet")
+    stored = tables.user_log(spark, scratch)
+    assert stored.schema == original.schema
+    ranking = popularity.popular_items(stored)
+    assert "PartitionFilters: [isnotnull(time_stamp" in _plan(ranking)
+    assert sorted(ranking.collect()) == sorted(popularity.popular_items(original).collect())
