@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlens import schemas
 from basketlens.operators import features as fam
@@ -35,9 +36,8 @@ BLOCKS = {
 _MATRIX_TYPES = {f.name: f.dataType for f in schemas.MATRIX.fields}
 
 
-def block_schema(name: str):
-    from pyspark.sql import types as T
-
+def block_schema(name: str) -> T.StructType:
+    """Columns and types of one block: the pair keys, then the block's features."""
     cols = ["user_id", "merchant_id"] + BLOCKS[name]
     return T.StructType([T.StructField(c, _MATRIX_TYPES[c]) for c in cols])
 
