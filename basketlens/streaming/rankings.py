@@ -66,8 +66,16 @@ def start_young_merchants(
     k: int = TOP_K,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream the under-30 merchant ranking of ``day``; ``info`` is a static table."""
-    young = day_engagements(log_stream, day).join(age_cohort(info, bands), "user_id", "left_semi")
+    """Stream the under-30 merchant ranking of ``day``; ``info`` is a static table.
+
+    The cohort (distinct users in ``bands``) is computed once and stored beside the
+    ranking, so each micro-batch joins a small stored user list instead of
+    aggregating the profile table again.
+    """
+    spark = log_stream.sparkSession
+    cohort_path = f"{out_root}/_cohort"
+    age_cohort(info, bands).write.mode("overwrite").parquet(cohort_path)
+    young = day_engagements(log_stream, day).join(spark.read.parquet(cohort_path), "user_id", "left_semi")
     counts = young.groupBy("merchant_id").agg(F.count(F.lit(1)).cast("long").alias("n"))
     return _start(counts, "merchant_id", k, checkpoint, out_root, available_now)
 
