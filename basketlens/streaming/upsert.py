@@ -1,8 +1,9 @@
 """Per-pair action counts merged into a stored table batch by batch.
 
 Each micro-batch is first reduced to per-pair counts (a partial aggregate, so a
-hot pair costs one row per task), then added to the last committed snapshot by a
-union and a sum per pair, and committed as the snapshot of that batch id. A
+hot pair costs one row per task), then joined into the last committed snapshot
+(the table is scanned, not shuffled, when the batch is small enough to be
+broadcast) and committed as the snapshot of that batch id. A
 batch whose id is already committed is skipped, so replays after a restart are
 idempotent. A table format with MERGE would rewrite only changed files; this
 layout rewrites the table per batch.
@@ -30,12 +31,31 @@ def batch_pair_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def _plus(a: F.Column, b: F.Column) -> F.Column:
+    """a + b with NULL as 0, NULL only when both are NULL."""
+    return F.when(a.isNull() & b.isNull(), F.lit(None).cast("long")).otherwise(
+        F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    )
+
+
 def add_counts(current: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Sum two per-pair count tables; a count stays NULL only if it is NULL on both sides."""
+    """Add per-pair counts ``delta`` into the table ``current``.
+
+    The stored table is joined with the batch, never shuffled for it: with a
+    batch of measured small size adaptive execution broadcasts the batch, so
+    the table is only scanned (once to update its rows, once to find which
+    batch pairs it already holds) and rewritten. Pairs new to the table are the
+    batch pairs it did not match.
+    """
+    keys = ["user_id", "merchant_id"]
     if current is None:
-        return delta
-    both = current.select("user_id", "merchant_id", *COUNT_COLUMNS).unionByName(delta)
-    return both.groupBy("user_id", "merchant_id").agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
+        return delta.select(*keys, *COUNT_COLUMNS)
+    batch = delta.select(*keys, *[F.col(c).alias(f"batch_{c}") for c in COUNT_COLUMNS], F.lit(True).alias("in_batch"))
+    joined = current.select(*keys, *COUNT_COLUMNS).join(batch, keys, "left")
+    updated = joined.select(*keys, *[_plus(F.col(c), F.col(f"batch_{c}")).alias(c) for c in COUNT_COLUMNS])
+    matched = current.select(*keys).join(batch.select(*keys), keys, "inner")
+    new = delta.select(*keys, *COUNT_COLUMNS).join(matched, keys, "left_anti")
+    return updated.unionByName(new)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_root: str) -> bool:
