@@ -250,3 +250,16 @@ UNION ALL
 SELECT 'gender', gender, coalesce(CAST(gender AS VARCHAR), '""') || ',' || CAST(n AS VARCHAR)
 FROM ({BUYER_GENDER_COUNTS_SQL})
 """
+
+SHARE_PAIR_LINES_SQL = f"""
+WITH g AS ({BUYER_GENDER_SHARES_SQL}), a AS ({BUYER_AGE_SHARES_SQL})
+SELECT 'gender' AS report, gender AS key,
+       CAST(row_number() OVER (ORDER BY share DESC, gender) AS BIGINT) AS position,
+       '(' || CAST(gender AS VARCHAR) || ',' || CAST(share AS VARCHAR) || ')' AS line
+FROM g
+UNION ALL
+SELECT 'age', age_range,
+       CAST(row_number() OVER (ORDER BY share DESC, age_range) AS BIGINT),
+       '(' || CAST(age_range AS VARCHAR) || ',' || CAST(share AS VARCHAR) || ')'
+FROM a
+"""

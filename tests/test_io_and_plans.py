@@ -129,3 +129,9 @@ def test_day_reports_prune_a_day_partitioned_log(spark, sf001, scratch):
     ranking = popularity.popular_items(stored)
     assert "PartitionFilters: [isnotnull(time_stamp" in _plan(ranking)
     assert sorted(ranking.collect()) == sorted(popularity.popular_items(original).collect())
+
+
+def test_share_lines_match_sql(spark, odd):
+    from .helpers import assert_matches_sql, duck
+
+    assert_matches_sql(demographics.share_pair_lines_job(spark, odd), duck(odd), demographics.SHARE_PAIR_LINES_SQL)
