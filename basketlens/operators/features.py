@@ -40,19 +40,28 @@ def action_grain(log: DataFrame, weight: str | None = None) -> DataFrame:
     return log.groupBy(*GRAIN_KEYS).agg(rows.cast("long").alias("n"))
 
 
-def grain_by_user(log: DataFrame, partitions: int | None = None, weight: str | None = None) -> DataFrame:
-    """The grain hash-partitioned on ``user_id`` into ``partitions`` parts and checkpointed.
+def grain_by_user(
+    log: DataFrame, partitions: int | None = None, weight: str | None = None, colocate: bool = True
+) -> DataFrame:
+    """The grain, checkpointed; by default hash-partitioned on ``user_id`` into ``partitions`` parts.
 
     The checkpoint writes the grain once to the shared checkpoint folder: every
     feature below reads it instead of scanning and aggregating the log again,
-    a lost executor does not send the job back to the log, and the recorded
-    partitioning on ``user_id`` spares the later aggregates their shuffles
-    (the grain job is planned without adaptive execution so that the
-    partitioning is fixed and recorded). ``partitions`` defaults to
-    ``spark.sql.shuffle.partitions``.
+    and a lost executor does not send the job back to the log.
+
+    With ``colocate`` (the default) the grain is partitioned on ``user_id`` and
+    the partitioning is recorded (the grain job is planned without adaptive
+    execution so that it is fixed), so every family aggregate runs without a
+    further shuffle. A user's grain is bounded by catalogue x days x actions,
+    but it lands in one task. Without ``colocate`` each family aggregate
+    shuffles its own partially aggregated rows, which spreads even a user with
+    a third of all rows over many tasks, at the price of more shuffles.
+    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
     """
     spark = log.sparkSession
     ensure_checkpoint_dir(spark)
+    if not colocate:
+        return action_grain(log, weight).checkpoint(eager=True)
     n = partitions or shuffle_partitions(spark)
     with static_partitioning(spark):
         return action_grain(log, weight).repartition(n, "user_id").checkpoint(eager=True)

@@ -106,13 +106,17 @@ def user_active_days(log: DataFrame) -> DataFrame:
 # Features on the labelled pairs.
 
 
-def feature_matrix(log: DataFrame, info: DataFrame, pairs: DataFrame, weight: str | None = None) -> DataFrame:
+def feature_matrix(
+    log: DataFrame, info: DataFrame, pairs: DataFrame, weight: str | None = None, colocate: bool = True
+) -> DataFrame:
     """One 39-column row per distinct labelled pair; NULLs are never filled.
 
-    ``weight`` names a row-count column when ``log`` holds grain rows rather than actions.
+    ``weight`` names a row-count column when ``log`` holds grain rows rather than
+    actions; ``colocate`` chooses the user-partitioned grain (fewer shuffles) or
+    per-family shuffles (for logs where single users hold a large share of rows).
     """
     spine = labelled_pairs(pairs)
-    grain = fam.grain_by_user(log, weight=weight)
+    grain = fam.grain_by_user(log, weight=weight, colocate=colocate)
     profile = one_per_user(info).select("user_id", "age_range", "gender")
     matrix = (
         spine.join(fam.pair_family(grain), fam.PAIR_KEYS, "left")

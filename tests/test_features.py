@@ -92,3 +92,33 @@ def test_features_survive_repartitioning(spark, odd):
     a = features.user_top_category(log)
     b = features.user_top_category(log.repartition(13, "item_id"))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_matrix_without_colocation_is_the_same(spark, odd):
+    log, info, pairs = tables.user_log(spark, odd), tables.user_info(spark, odd), tables.train_pairs(spark, odd)
+    colocated = features.feature_matrix(log, info, pairs)
+    spread = features.feature_matrix(log, info, pairs, colocate=False)
+    assert sorted(colocated.collect()) == sorted(spread.collect())
+
+
+def test_families_with_one_user_holding_a_third_of_rows(spark):
+    import random
+
+    from .helpers import duck_tables
+
+    # Made-up log: user 7 holds a third of the rows; NULL categories, days and codes are mixed in.
+    rng = random.Random(11)
+    rows = []
+    for i in range(3000):
+        user = 7 if i % 3 == 0 else rng.randint(1, 60)
+        item = rng.randint(1, 40)
+        cat = None if rng.random() < 0.05 else item % 6
+        day = None if rng.random() < 0.02 else rng.choice([511, 612, 1111, 1112])
+        action = None if rng.random() < 0.02 else rng.choice([0, 0, 0, 1, 2, 3, 4])
+        rows.append((user, item, cat, item % 5, 1, day, action, None))
+    log = spark.createDataFrame(rows, schemas.USER_LOG).repartition(5)
+    con = duck_tables({"user_log": log})
+    for colocate in (True, False):
+        grain = features.fam.grain_by_user(log, colocate=colocate)
+        assert_matches_sql(features.fam.user_family(grain), con, features.USER_FEATURES_SQL)
+        assert_matches_sql(features.fam.pair_family(grain), con, features.PAIR_FEATURES_SQL)
