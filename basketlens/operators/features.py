@@ -4,10 +4,10 @@ Every feature is derived from one pre-aggregated grain of the log:
 (user, merchant, action, category, item, day) -> rows. Building the grain is a
 partially aggregated ``groupBy``, so repeated views of one item on one day are
 combined in the map task before any shuffle and a hot user's rows never travel
-one by one. The grain is then hash-partitioned on ``user_id`` once; since both
-key sets start with ``user_id``, every later aggregate runs without another
-shuffle. A user's grain is bounded by catalogue size x days, however many raw
-rows the user has.
+one by one. Unless one user is too heavy, the grain is then hash-partitioned on
+``user_id`` once; since both key sets start with ``user_id``, every later
+aggregate runs without another shuffle. A user's grain is bounded by catalogue
+size x days x actions, however many raw rows the user has.
 
 One family is a single aggregate over a union of three inputs (category counts,
 distinct items, distinct days), instead of one join per feature.
@@ -41,30 +41,36 @@ def action_grain(log: DataFrame, weight: str | None = None) -> DataFrame:
 
 
 def grain_by_user(
-    log: DataFrame, partitions: int | None = None, weight: str | None = None, colocate: bool = True
+    log: DataFrame, partitions: int | None = None, weight: str | None = None, colocate: bool | None = None
 ) -> DataFrame:
-    """The grain, checkpointed; by default hash-partitioned on ``user_id`` into ``partitions`` parts.
+    """The grain, checkpointed, and hash-partitioned on ``user_id`` unless one user is too heavy.
 
     The checkpoint writes the grain once to the shared checkpoint folder: every
     feature below reads it instead of scanning and aggregating the log again,
     and a lost executor does not send the job back to the log.
 
-    With ``colocate`` (the default) the grain is partitioned on ``user_id`` and
-    the partitioning is recorded (the grain job is planned without adaptive
-    execution so that it is fixed), so every family aggregate runs without a
-    further shuffle. A user's grain is bounded by catalogue x days x actions,
-    but it lands in one task. Without ``colocate`` each family aggregate
-    shuffles its own partially aggregated rows, which spreads even a user with
-    a third of all rows over many tasks, at the price of more shuffles.
+    Colocated (partitioned on ``user_id`` into ``partitions`` parts, with the
+    partitioning recorded), every family aggregate runs without a further
+    shuffle, but each user's grain lands in one task. Spread (the grain as the
+    aggregate left it), each family aggregate shuffles its own partially
+    aggregated rows, so even a user with a third of all rows is split over many
+    tasks. ``colocate=None`` decides from the data: colocate only when the
+    heaviest user holds at most two partitions' fair share of the grain.
     ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
     """
     spark = log.sparkSession
     ensure_checkpoint_dir(spark)
-    if not colocate:
-        return action_grain(log, weight).checkpoint(eager=True)
     n = partitions or shuffle_partitions(spark)
+    grain = action_grain(log, weight).checkpoint(eager=True)
+    if colocate is None:
+        per_user = grain.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+        sizes = per_user.agg(F.max("rows").alias("top"), F.sum("rows").alias("total")).first()
+        colocate = sizes["top"] is None or sizes["top"] * n <= 2 * sizes["total"]
+    if not colocate:
+        return grain
+    # Planned without adaptive execution so that the checkpoint records its partitioning.
     with static_partitioning(spark):
-        return action_grain(log, weight).repartition(n, "user_id").checkpoint(eager=True)
+        return grain.repartition(n, "user_id").checkpoint(eager=True)
 
 
 # Ordering key of a (category, rows) candidate for the favourite category: more

@@ -1,10 +1,11 @@
 """The repeat-purchase feature matrix: profile, 17 pair and 17 user features per labelled pair.
 
-``feature_matrix`` reads the log once into a checkpointed grain partitioned on
-``user_id``; both families are aggregated from it without further shuffles, and
-three left joins put them, and the profile, on the labelled pairs. Only the
-per-pair family (one row per active pair) is shuffled again, for the join on
-(user, merchant); the per-user family joins on ``user_id`` where it lies.
+``feature_matrix`` reads the log once into a checkpointed grain, partitioned on
+``user_id`` unless one user is too heavy for that; both families are aggregated
+from it (without further shuffles when colocated), and three left joins put
+them, and the profile, on the labelled pairs. Colocated, only the per-pair
+family (one row per active pair) is shuffled again, for the join on (user,
+merchant); the per-user family joins on ``user_id`` where it lies.
 The block functions produce the same columns as four separate tables, the layout
 in which the features are exchanged as comma-separated folders.
 """
@@ -107,13 +108,13 @@ def user_active_days(log: DataFrame) -> DataFrame:
 
 
 def feature_matrix(
-    log: DataFrame, info: DataFrame, pairs: DataFrame, weight: str | None = None, colocate: bool = True
+    log: DataFrame, info: DataFrame, pairs: DataFrame, weight: str | None = None, colocate: bool | None = None
 ) -> DataFrame:
     """One 39-column row per distinct labelled pair; NULLs are never filled.
 
     ``weight`` names a row-count column when ``log`` holds grain rows rather than
-    actions; ``colocate`` chooses the user-partitioned grain (fewer shuffles) or
-    per-family shuffles (for logs where single users hold a large share of rows).
+    actions; ``colocate`` forces the user-partitioned grain (fewer shuffles) or
+    per-family shuffles (which split very heavy users); by default the data decides.
     """
     spine = labelled_pairs(pairs)
     grain = fam.grain_by_user(log, weight=weight, colocate=colocate)

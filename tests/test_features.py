@@ -118,6 +118,12 @@ def test_families_with_one_user_holding_a_third_of_rows(spark):
         rows.append((user, item, cat, item % 5, 1, day, action, None))
     log = spark.createDataFrame(rows, schemas.USER_LOG).repartition(5)
     con = duck_tables({"user_log": log})
+    def layout(grain):
+        return grain._jdf.queryExecution().executedPlan().outputPartitioning().toString()
+
+    # Left to decide, the grain is not colocated by user when one user holds a third of it.
+    assert not layout(features.fam.grain_by_user(log, partitions=16)).startswith("hashpartitioning(user_id")
+    assert layout(features.fam.grain_by_user(log, partitions=16, colocate=True)).startswith("hashpartitioning(user_id")
     for colocate in (True, False):
         grain = features.fam.grain_by_user(log, colocate=colocate)
         assert_matches_sql(features.fam.user_family(grain), con, features.USER_FEATURES_SQL)
