@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +62,21 @@ def grain_by_user(
     spark = log.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
-    grain = action_grain(log, weight).checkpoint(eager=True)
+    grain = action_grain(log, weight)
     if colocate is None:
+        # The grain is cached for the size check and the checkpoint that follows it.
+        grain = grain.persist(StorageLevel.MEMORY_AND_DISK)
         per_user = grain.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
         sizes = per_user.agg(F.max("rows").alias("top"), F.sum("rows").alias("total")).first()
         colocate = sizes["top"] is None or sizes["top"] * n <= 2 * sizes["total"]
-    if not colocate:
-        return grain
-    # Planned without adaptive execution so that the checkpoint records its partitioning.
-    with static_partitioning(spark):
-        return grain.repartition(n, "user_id").checkpoint(eager=True)
+    try:
+        if not colocate:
+            return grain.checkpoint(eager=True)
+        # Planned without adaptive execution so that the checkpoint records its partitioning.
+        with static_partitioning(spark):
+            return grain.repartition(n, "user_id").checkpoint(eager=True)
+    finally:
+        grain.unpersist()
 
 
 # Ordering key of a (category, rows) candidate for the favourite category: more
