@@ -68,6 +68,8 @@ class SnapshotTable:
         df.write.mode("overwrite").parquet(path)
         log = self.spark.createDataFrame([(int(snapshot_id), path)], "snapshot_id long, path string")
         log.coalesce(1).write.mode("append").parquet(self._commits)
+        if path in self._written:
+            self._written.remove(path)
         self._written.append(path)
         # Only snapshots written by this object are ever removed, oldest first.
         while len(self._written) > self.keep_own:

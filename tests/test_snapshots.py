@@ -1,0 +1,36 @@
+"""Committed snapshots: readers see the last commit, a rewritten id replaces itself, own old ones go."""
+
+import os
+
+from basketlens.sources.snapshots import SnapshotTable
+
+
+def test_snapshot_commits_and_replays(spark, scratch):
+    root = scratch + "/table"
+    table = SnapshotTable(spark, root, keep_own=2)
+    assert table.latest_id() is None and table.read() is None
+    for snapshot_id in range(4):
+        table.commit(snapshot_id, spark.range(snapshot_id + 1).toDF("x"))
+    assert table.latest_id() == 3
+    assert sorted(r["x"] for r in table.read().collect()) == [0, 1, 2, 3]
+    # A batch replayed after a crash rewrites its own snapshot instead of adding one.
+    table.commit(3, spark.range(4).toDF("x"))
+    assert table.read().count() == 4
+    # Only the snapshots this process wrote are removed, keeping the two newest.
+    kept = sorted(name for name in os.listdir(root) if name.startswith("v="))
+    assert kept == ["v=2", "v=3"]
+    # Replaying the current id with a single kept snapshot never removes the current one.
+    single = SnapshotTable(spark, scratch + "/single", keep_own=1)
+    single.commit(0, spark.range(2).toDF("x"))
+    single.commit(0, spark.range(2).toDF("x"))
+    assert single.read().count() == 2
+
+
+def test_snapshots_of_another_process_are_left_alone(spark, scratch):
+    root = scratch + "/shared"
+    SnapshotTable(spark, root).commit(0, spark.range(1).toDF("x"))
+    os.makedirs(root + "/v=-1")  # a folder this process did not write
+    other = SnapshotTable(spark, root, keep_own=1)
+    for snapshot_id in (1, 2, 3):
+        other.commit(snapshot_id, spark.range(1).toDF("x"))
+    assert os.path.isdir(root + "/v=-1")
