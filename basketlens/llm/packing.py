@@ -9,14 +9,15 @@ remainders uncut; the rest are laid end to end and cut where a window is full.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,39 +26,35 @@ from basketlens.llm.storage import Scratch, documents
 
 WINDOW = 2048
 END_ID = 1
-TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_50k.tiktoken"
+# How the vocabulary's texts are split before byte pairs are merged, and its one special token.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TEXT_END = "<|endoftext|>"
 #: Remainders are binned by length, rounded up to this many tokens.
 BIN_TOKENS = 8
 _BATCH = 256
-_CACHED_WORDS = 1 << 18
-# Byte-level BPE never joins characters across a space before a visible character.
-_WORDS = re.compile(r"(?= \S)")
 
 
-def _tokenize(tokenizer_path: str, window: int, end_id: int):
+def load_encoding(rank_file: str) -> tiktoken.Encoding:
+    """The byte-pair encoding of a rank file (base64 token and rank on each line)."""
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)})
+
+
+def _tokenize(rank_file: str, window: int, end_id: int):
     """Documents to pieces of at most one window, numbered within the task."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
+        encoding = load_encoding(rank_file)
         cell, at = TaskContext.get().partitionId(), 0
         in_bin: dict[int, int] = defaultdict(int)
-        known: dict[str, bytes] = {}
-        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for first in range(0, len(batch), _BATCH):
                 part = batch.iloc[first : first + _BATCH]
-                split = [_WORDS.split(text or "") for text in part["text"]]
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
-                new = list(set().union(*split) - known.keys())
-                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, dtype="<u4").tobytes()
                 rows = []
-                for doc_id, words in zip(part["doc_id"].astype("Int64"), split):
-                    ids = b"".join([known[w] for w in words]) + end
+                for doc_id, text in zip(part["doc_id"].astype("Int64"), part["text"]):
+                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], dtype="<u4").tobytes()
                     total = len(ids) // 4
                     for start in range(0, total, window):
                         piece = ids[4 * start : 4 * (start + window)]
@@ -149,11 +146,12 @@ def _place(counts: np.ndarray, table: np.ndarray):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack_documents(docs: DataFrame, rank_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Tokenise every whole text and place all its ids in sequences of at most ``window`` ids.
 
     ``window`` is a multiple of ``BIN_TOKENS``. A document is its text's ids and then
-    ``end_id``; a null text is empty. Returns one row per piece: doc_id, start (its
+    ``end_id``; a null text is empty, and the mark for the end of a text inside one is its
+    special token. Returns one row per piece: doc_id, start (its
     document's ids before it), length, doc_tokens, ids_crc32, sequence_id, offset (from 0
     without gaps within the sequence) and ids (little-endian unsigned 32-bit integers).
     Every id lies in one piece. Repeated rows are packed as often as they occur. Only
@@ -164,7 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, e
     scratch = Scratch(docs.sparkSession, "packing")
     pieces = scratch.store(
         docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInPandas(
-            _tokenize(tokenizer_path, window, end_id),
+            _tokenize(rank_file, window, end_id),
             "cell int, at long, bin int, nth long, doc_id long, start long, length long, doc_tokens long, ids_crc32 long, ids binary",
         )
     )
@@ -223,11 +221,11 @@ def _cut_to_windows(pieces: DataFrame, loose: DataFrame, window: int) -> DataFra
     )
 
 
-def default_tokenizer() -> str:
-    """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def default_ranks() -> str:
+    """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the ids of the documents table lie after packing."""
-    return pack_documents(documents(spark, data_dir), default_tokenizer()).drop("ids")
+    return pack_documents(documents(spark, data_dir), default_ranks()).drop("ids")

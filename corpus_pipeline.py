@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from basketlens.llm.line_dedup import drop_repeated_lines
-from basketlens.llm.packing import default_tokenizer, pack_documents
+from basketlens.llm.packing import default_ranks, pack_documents
 from basketlens.llm.simhash_dedup import keep_first_of_groups
 from basketlens.llm.source_mix import mixed_texts
 from basketlens.llm.storage import Scratch, documents
@@ -43,7 +43,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, placed in training sequences."""
-    return pack_documents(docs, default_tokenizer())
+    return pack_documents(docs, default_ranks())
 
 
 STAGES = [
