@@ -203,7 +203,13 @@ def _cut_to_windows(pieces: DataFrame, loose: DataFrame, window: int) -> DataFra
     starts = tasks.select("cell", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
     ahead = F.coalesce(F.sum("length").over(Window.partitionBy("cell").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     lined = loose.withColumn("ahead", ahead).join(starts, "cell").select("cell", "at", (F.col("before") + F.col("ahead")).alias("place"))
-    cut = pieces.join(lined, ["cell", "at"]).withColumn(
+    # The plan leaves the last remainders of a length loose. Reading only the tasks that hold
+    # them keeps all other ids out of the join; there is one row per bin at most.
+    bin_ = F.ceil(F.col("length") / BIN_TOKENS).cast("int")
+    first_cells = loose.groupBy(bin_.alias("bin")).agg(F.min("cell").alias("cell")).collect()
+    pairs = [F.lit(x) for r in first_cells for x in (r["bin"], r["cell"])]
+    reach = F.col("cell") >= F.create_map(*pairs)[F.col("bin")] if pairs else F.lit(False)
+    cut = pieces.where((F.col("length") < window) & reach).join(lined, ["cell", "at"]).withColumn(
         "turn", F.explode(F.sequence(F.floor(F.col("place") / window), F.floor((F.col("place") + F.col("length") - 1) / window)))
     )
     low = F.greatest(F.col("place"), F.col("turn") * window)
