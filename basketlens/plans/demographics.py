@@ -137,7 +137,7 @@ def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def buyer_gender_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender shares, stored and written as '(gender,share)' lines."""
-    out = work_dir(spark, "buyer_gender_shares")
+    out = work_dir(spark, data_dir, "buyer_gender_shares")
     shares = _stored(spark, buyer_gender_shares(*_log_info(spark, data_dir)), f"{out}/table")
     write_share_report(shares, "gender", f"{out}/report")
     return shares
@@ -145,7 +145,7 @@ def buyer_gender_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_age_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age-band shares, stored and written as '(age_range,share)' lines."""
-    out = work_dir(spark, "buyer_age_shares")
+    out = work_dir(spark, data_dir, "buyer_age_shares")
     shares = _stored(spark, buyer_age_shares(*_log_info(spark, data_dir)), f"{out}/table")
     write_share_report(shares, "age_range", f"{out}/report")
     return shares
@@ -172,7 +172,7 @@ def buyer_counts_from_csv(spark: SparkSession, log_csv: str, info_csv: str, out_
 def share_pair_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both share reports as '(key,share)' lines, each also written as a text file."""
     log, info = _log_info(spark, data_dir)
-    out = work_dir(spark, "share_pair_lines")
+    out = work_dir(spark, data_dir, "share_pair_lines")
     parts = []
     for report, key, shares in (
         ("gender", "gender", buyer_gender_shares(log, info)),
@@ -187,7 +187,7 @@ def share_pair_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_counts_csv_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both count reports as 'key,n' lines, each written to its own folder."""
     log, info = _log_info(spark, data_dir)
-    out = work_dir(spark, "buyer_counts_csv_lines")
+    out = work_dir(spark, data_dir, "buyer_counts_csv_lines")
     parts = []
     for report, key in (("age", "age_range"), ("gender", "gender")):
         counts = _stored(spark, buyer_profiles(log, info).groupBy(key).agg(_count()), f"{out}/{report}/table")

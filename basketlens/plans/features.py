@@ -311,19 +311,19 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four blocks as CSV folders, merged into the headed matrix CSV, read back."""
-    return matrix_via_blocks(spark, *_inputs(spark, data_dir), work_dir(spark, "feature_matrix"))
+    return matrix_via_blocks(spark, *_inputs(spark, data_dir), work_dir(spark, data_dir, "feature_matrix"))
 
 
 def feature_matrix_csv_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-plan matrix written as headed CSV and read back by its header."""
-    path = work_dir(spark, "feature_matrix_csv")
+    path = work_dir(spark, data_dir, "feature_matrix_csv")
     write_matrix_csv(feature_matrix(*_inputs(spark, data_dir)), path)
     return read_matrix_csv(spark, path)
 
 
 def feature_matrix_invariants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix's law report; the run fails if any law is broken."""
-    path = work_dir(spark, "feature_matrix_invariants")
+    path = work_dir(spark, data_dir, "feature_matrix_invariants")
     matrix_invariants(feature_matrix(*_inputs(spark, data_dir))).write.mode("overwrite").parquet(path)
     return assert_invariants(spark.read.parquet(path))
 

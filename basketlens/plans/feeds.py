@@ -108,21 +108,21 @@ def ingest(spark: SparkSession, lines: DataFrame, layout, out_dir: str) -> DataF
 
 
 def parse_log_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest(spark, tables.log_lines(spark, data_dir), LOG_LAYOUT, work_dir(spark, "log_feed"))
+    return ingest(spark, tables.log_lines(spark, data_dir), LOG_LAYOUT, work_dir(spark, data_dir, "log_feed"))
 
 
 def quarantine_log_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = work_dir(spark, "log_feed_quarantine")
+    path = work_dir(spark, data_dir, "log_feed_quarantine")
     quarantine_log_lines(tables.log_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def parse_profile_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest(spark, tables.info_lines(spark, data_dir), PROFILE_LAYOUT, work_dir(spark, "profile_feed"))
+    return ingest(spark, tables.info_lines(spark, data_dir), PROFILE_LAYOUT, work_dir(spark, data_dir, "profile_feed"))
 
 
 def quarantine_profile_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = work_dir(spark, "profile_feed_quarantine")
+    path = work_dir(spark, data_dir, "profile_feed_quarantine")
     quarantine_profile_lines(tables.info_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

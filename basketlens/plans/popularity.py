@@ -178,7 +178,7 @@ def merchant_engagement_counts_young_job(spark: SparkSession, data_dir: str) ->
 def popular_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale-day item ranking over Parquet tables, stored with its text report."""
     ranking = popular_items(tables.user_log(spark, data_dir))
-    return write_ranking(spark, ranking, "item_id", work_dir(spark, "popular_items"))
+    return write_ranking(spark, ranking, "item_id", work_dir(spark, data_dir, "popular_items"))
 
 
 def popular_items_every_day_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def read_day_partitioned(spark: SparkSession, path: str) -> DataFrame:
 
 def log_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality report of the log, written as a table into the log-report folder."""
-    out = work_dir(spark, "log_quality_report")
+    out = work_dir(spark, data_dir, "log_quality_report")
     quality_report(tables.user_log(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -149,7 +149,7 @@ def train_pairs_without_activity_job(spark: SparkSession, data_dir: str) -> Data
 
 def log_day_partitioned_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the log into a day-partitioned table and read it back."""
-    path = work_dir(spark, "user_log_by_day")
+    path = work_dir(spark, data_dir, "user_log_by_day")
     write_day_partitioned(tables.user_log(spark, data_dir), path)
     return read_day_partitioned(spark, path)
 

@@ -25,7 +25,7 @@ def _rankings(spark: SparkSession, data_dir: str, out_dir: str) -> list[tuple[st
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str, make_line) -> DataFrame:
-    out_dir = work_dir(spark, name)
+    out_dir = work_dir(spark, data_dir, name)
     parts = []
     for report, key, ranking in _rankings(spark, data_dir, out_dir):
         lines = ranking.select(F.col("rank"), make_line(F.col("rank"), F.col(key), F.col("n")).alias("line"))

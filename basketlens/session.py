@@ -7,6 +7,7 @@ executor and a restarted driver see the same files.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from contextlib import contextmanager
 
@@ -64,13 +65,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable folder for one job's outputs under the shared root.
+def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A stable folder for one job's outputs from one data folder, under the shared root.
 
-    Stable, so that a rerun overwrites its own earlier output instead of
-    leaving a second copy beside it.
+    Stable, so that a rerun overwrites its own earlier output instead of leaving a
+    second copy beside it; named after the data folder, so that the same job over
+    other data does not.
     """
-    return posixpath.join(shared_root(spark), "basketlens", *parts)
+    source = data_dir.rstrip("/")
+    key = f"{posixpath.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+    return posixpath.join(shared_root(spark), "basketlens", key, *parts)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -14,10 +14,15 @@ from basketlens import schemas
 
 
 def _read_positional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headed CSV read by field position; malformed fields become NULL."""
+    """CSV read by field position, with or without header lines; malformed fields become NULL.
+
+    Header lines are rows too: their first field is not a number, and callers drop
+    rows without one. Skipping a file's first line instead would lose data where a
+    file has no header.
+    """
     return (
         spark.read.schema(schema)
-        .option("header", True)
+        .option("header", False)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .csv(path)
@@ -28,7 +33,7 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """Action-log CSV files (seven fields by position).
 
     Rows without a ``user_id`` are dropped; that also removes header lines
-    repeated inside a file, whose first field is not a number.
+    anywhere in a file, whose first field is not a number.
     """
     return _read_positional(spark, path, schemas.LOG_FIELDS).where(F.col("user_id").isNotNull())
 

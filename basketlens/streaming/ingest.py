@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketlens import schemas
 from basketlens.plans import feeds
 
 
@@ -40,10 +41,16 @@ def start_log_ingest(lines_stream: DataFrame, checkpoint: str, out_root: str, av
     return writer.start()
 
 
+def _stored(spark: SparkSession, path: str, parse) -> DataFrame:
+    """A stored table, read with the parser's own schema: a table without rows has no file to infer it from."""
+    schema = parse(spark.createDataFrame([], schemas.RAW_LINES)).schema
+    return spark.read.schema(schema).parquet(path)
+
+
 def typed_rows(spark: SparkSession, out_root: str) -> DataFrame:
     cols = ["line_id"] + [name for name, _ in feeds.LOG_LAYOUT]
-    return spark.read.parquet(f"{out_root}/typed").select(*cols)
+    return _stored(spark, f"{out_root}/typed", feeds.parse_log_lines).select(*cols)
 
 
 def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/quarantine").drop("batch_id")
+    return _stored(spark, f"{out_root}/quarantine", feeds.quarantine_log_lines)
