@@ -40,7 +40,7 @@ class Scratch:
         """Write the frame and return a frame that reads the written copy."""
         path = posixpath.join(self._root, str(self._written))
         self._written += 1
-        frame.write.parquet(path)
+        frame.write.option("compression", "zstd").parquet(path)
         table = self._spark.read.schema(frame.schema).parquet(path)
         self._paths[id(table)] = path
         return table
