@@ -1,11 +1,7 @@
-"""Batches of vectors as matrices."""
+"""Which rows of a vector table can be compared."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,22 +21,3 @@ def valid_vectors(table: DataFrame) -> DataFrame:
         F.col("embedding").cast("array<double>").alias("vector"),
         F.size("embedding").alias("width"),
     )
-
-
-def runs(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.DataFrame]:
-    """Join neighbouring batches of rows sorted by ``key`` so that each frame holds whole keys."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        last = batch[key].iloc[-1]
-        same = (batch[key] == last).all(axis=1).to_numpy()
-        cut = len(batch) - int(np.argmin(same[::-1])) if not same.all() else 0
-        if held and (cut or not (held[-1][key].iloc[-1] == last).all()):
-            yield pd.concat([*held, batch.iloc[:cut]], ignore_index=True)
-            held = []
-        elif cut:
-            yield batch.iloc[:cut]
-        held.append(batch.iloc[cut:])
-    if held:
-        yield pd.concat(held, ignore_index=True)
