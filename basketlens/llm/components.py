@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.storage import Scratch
@@ -36,14 +36,9 @@ def connected_components(pairs: DataFrame, scratch: Scratch) -> DataFrame:
         scratch.drop(edges, lowest)
         lowest = scratch.store(large.groupBy("hi").agg(F.min("lo").alias("low")))
         small = large.join(lowest, "hi").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
-        seen = Observation()
-        edges = scratch.store(
-            _edges(small.union(lowest.select("hi", "low"))).observe(
-                seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("hi", "lo")).alias("hash")
-            )
-        )
+        edges = scratch.store(_edges(small.union(lowest.select("hi", "low"))))
         scratch.drop(large, lowest)
-        now = (seen.get["n"], seen.get["hash"])
+        now = tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
         if now == before or not now[0]:
             break
         before = now
