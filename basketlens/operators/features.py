@@ -1,82 +1,45 @@
-"""Feature families keyed by (user, merchant) or by user.
-
-Every feature is derived from one pre-aggregated grain of the log:
-(user, merchant, action, category, item, day) -> rows. Building the grain is a
-partially aggregated ``groupBy``, so repeated views of one item on one day are
-combined in the map task before any shuffle and a hot user's rows never travel
-one by one. Unless one user is too heavy, the grain is then hash-partitioned on
-``user_id`` once; since both key sets start with ``user_id``, every later
-aggregate runs without another shuffle. A user's grain is bounded by catalogue
-size x days x actions, however many raw rows the user has.
-
-One family is a single aggregate over a union of three inputs (category counts,
-distinct items, distinct days), instead of one join per feature.
+"""Features keyed by (user, merchant) or by user, computed straight from the action log.
+
+Action counts are one partially aggregated ``groupBy``. The other features need
+distinct or most frequent values, which take two steps: the log is first reduced to
+facts (key, kind, action, value -> rows), then to one row per key. Facts are shuffled
+on the value too, and the second step is partially aggregated, so a user or pair with a
+third of all rows is spread over all tasks in both. Only the facts that the wanted
+features need are built.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens import schemas
-from basketlens.session import ensure_checkpoint_dir, shuffle_partitions, static_partitioning
 
-GRAIN_KEYS = ["user_id", "merchant_id", "action_type", "cat_id", "item_id", "time_stamp"]
 PAIR_KEYS = ["user_id", "merchant_id"]
 USER_KEYS = ["user_id"]
+PREFIX = {tuple(PAIR_KEYS): "merchant", tuple(USER_KEYS): "user"}
+
+COUNT, ITEM_NUM, CAT_NUM, CAT_MOST = schemas.MEASURES
+ACTION_DAYS = "ActionDays"
+ALL_FEATURES = (*schemas.MEASURES, ACTION_DAYS)
 
 _CATS, _ITEMS, _DAYS = 0, 1, 2
 
+# One labelled pair's log rows are spread over this many join keys.
+_JOIN_SALTS = 8
 
-def action_grain(log: DataFrame, weight: str | None = None) -> DataFrame:
-    """Rows per (user, merchant, action, category, item, day), every code and NULL kept.
 
-    With ``weight``, ``log`` is itself a grain (such as stored batch grains) and
-    its row counts in that column are summed instead of rows being counted.
-    """
-    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return log.groupBy(*GRAIN_KEYS).agg(rows.cast("long").alias("n"))
-
-
-def grain_by_user(
-    log: DataFrame, partitions: int | None = None, weight: str | None = None, colocate: bool | None = None
-) -> DataFrame:
-    """The grain, checkpointed, and hash-partitioned on ``user_id`` unless one user is too heavy.
-
-    The checkpoint writes the grain once to the shared checkpoint folder: every
-    feature below reads it instead of scanning and aggregating the log again,
-    and a lost executor does not send the job back to the log.
-
-    Colocated (partitioned on ``user_id`` into ``partitions`` parts, with the
-    partitioning recorded), every family aggregate runs without a further
-    shuffle, but each user's grain lands in one task. Spread (the grain as the
-    aggregate left it), each family aggregate shuffles its own partially
-    aggregated rows, so even a user with a third of all rows is split over many
-    tasks. ``colocate=None`` decides from the data: colocate only when the
-    heaviest user holds at most two partitions' fair share of the grain.
-    ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
-    """
-    spark = log.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or shuffle_partitions(spark)
-    grain = action_grain(log, weight)
-    if colocate is None:
-        # The grain is cached for the size check and the checkpoint that follows it.
-        grain = grain.persist(StorageLevel.MEMORY_AND_DISK)
-        per_user = grain.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
-        sizes = per_user.agg(F.max("rows").alias("top"), F.sum("rows").alias("total")).first()
-        colocate = sizes["top"] is None or sizes["top"] * n <= 2 * sizes["total"]
-    try:
-        if not colocate:
-            return grain.checkpoint(eager=True)
-        # Planned without adaptive execution so that the checkpoint records its partitioning.
-        with static_partitioning(spark):
-            return grain.repartition(n, "user_id").checkpoint(eager=True)
-    finally:
-        grain.unpersist()
+def action_counts(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per key and action; NULL where the key has no row with the action."""
+    prefix = PREFIX[tuple(keys)]
+    return log.groupBy(*keys).agg(
+        *[
+            F.sum(F.when(F.col("action_type") == code, F.lit(1))).cast("long").alias(f"{prefix}{name}Count")
+            for name, code in schemas.ACTIONS
+        ]
+    )
 
 
 # Ordering key of a (category, rows) candidate for the favourite category: more
@@ -99,73 +62,70 @@ def _favourite_key(rows: F.Column, cat: F.Column) -> F.Column:
     return (rows * 2 + present).cast("decimal(38,0)") * _decimal(_ID_SPAN + 1) + tie
 
 
-def family(grain: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    """The 17 features of one family for every key with at least one log row.
-
-    For each action A in View, Add, Buy, Like: ``<prefix>ACount`` rows,
-    ``ItemNum`` distinct non-NULL items, ``CatNum`` distinct non-NULL categories,
-    ``CatMost`` the category on most rows (NULL counts as a value; ties go to a
+def _facts(log: DataFrame, keys: Sequence[str], kinds: Sequence[int]) -> DataFrame:
+    """Rows per (key, kind, action, value); a day counts for all actions together."""
+    action = F.col("action_type").cast("int")
+    parts = {
+        _CATS: (action, F.col("cat_id")),
+        _ITEMS: (action, F.col("item_id")),
+        _DAYS: (F.lit(None).cast("int"), F.col("time_stamp")),
+    }
+    structs = [
+        F.struct(F.lit(kind).alias("kind"), parts[kind][0].alias("action"), parts[kind][1].cast("long").alias("value"))
+        for kind in kinds
+    ]
+    facts = log.select(*keys, F.inline(F.array(*structs)))
+    return facts.groupBy(*keys, "kind", "action", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def key_features(log: DataFrame, keys: Sequence[str], features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+    """The wanted features for every key (pair or user) with at least one log row.
+
+    For each action A in View, Add, Buy, Like: ``ACount`` rows, ``AItemNum``
+    distinct non-NULL items, ``ACatNum`` distinct non-NULL categories,
+    ``ACatMost`` the category on most rows (NULL counts as a value; ties go to a
     non-NULL value, then the lowest id); all NULL when no row has action A.
-    ``<prefix>ActionDays`` counts distinct non-NULL days over all rows.
+    ``ActionDays`` counts distinct non-NULL days over all rows. Names are prefixed
+    with ``merchant`` for pairs and ``user`` for users.
     """
-    keys = list(keys)
-    null_long = F.lit(None).cast("long")
-    cats = (
-        grain.groupBy(*keys, "action_type", "cat_id")
-        .agg(F.sum("n").alias("n"))
-        .select(*keys, F.lit(_CATS).alias("kind"), "action_type", F.col("cat_id").alias("value"), "n")
-    )
-    items = (
-        grain.select(*keys, "action_type", "item_id")
-        .where(F.col("item_id").isNotNull())
-        .distinct()
-        .select(*keys, F.lit(_ITEMS).alias("kind"), "action_type", F.col("item_id").alias("value"), null_long.alias("n"))
-    )
-    days = (
-        grain.select(*keys, "time_stamp")
-        .distinct()
-        .select(
-            *keys,
-            F.lit(_DAYS).alias("kind"),
-            F.lit(None).cast("int").alias("action_type"),
-            F.col("time_stamp").cast("long").alias("value"),
-            null_long.alias("n"),
-        )
-    )
-    long = cats.unionByName(items).unionByName(days)
-
-    kind, action, value, n = F.col("kind"), F.col("action_type"), F.col("value"), F.col("n")
-    aggs = []
-    for name, code in schemas.ACTIONS:
-        in_cats = (kind == _CATS) & (action == code)
-        in_items = (kind == _ITEMS) & (action == code)
-        aggs += [
-            F.sum(F.when(in_cats, n)).alias(f"{name}Count"),
-            F.count(F.when(in_items, True)).alias(f"{name}ItemNum"),
-            F.count(F.when(in_cats & value.isNotNull(), True)).alias(f"{name}CatNum"),
-            F.max_by(value, F.when(in_cats, _favourite_key(n, value))).alias(f"{name}Best"),
-        ]
-    aggs.append(F.count(F.when((kind == _DAYS) & value.isNotNull(), True)).alias("ActionDays"))
-    wide = long.groupBy(*keys).agg(*aggs)
-
-    out = [F.col(k) for k in keys]
-    for measure in schemas.MEASURES:
-        for name, _ in schemas.ACTIONS:
-            present = F.col(f"{name}Count").isNotNull()
-            if measure == "Count":
-                col = F.col(f"{name}Count")
-            elif measure == "CatMost":
-                col = F.col(f"{name}Best")
-            else:
-                col = F.when(present, F.col(f"{name}{measure}"))
-            out.append(col.cast("long").alias(f"{prefix}{name}{measure}"))
-    out.append(F.col("ActionDays").cast("long").alias(f"{prefix}ActionDays"))
-    return wide.select(*out)
-
-
-def pair_family(grain: DataFrame) -> DataFrame:
-    return family(grain, PAIR_KEYS, "merchant")
-
-
-def user_family(grain: DataFrame) -> DataFrame:
-    return family(grain, USER_KEYS, "user")
+    prefix = PREFIX[tuple(keys)]
+    kinds = []
+    if CAT_NUM in features or CAT_MOST in features:
+        kinds.append(_CATS)
+    if ITEM_NUM in features or (COUNT in features and not kinds):
+        kinds.append(_ITEMS)
+    if ACTION_DAYS in features:
+        kinds.append(_DAYS)
+
+    kind, value, n = F.col("kind"), F.col("value"), F.col("n")
+    columns = []
+    for feature in schemas.MEASURES:
+        if feature not in features:
+            continue
+        for name, code in schemas.ACTIONS:
+            # Every row of the action has one fact of the first kind.
+            rows = F.sum(F.when((kind == kinds[0]) & (F.col("action") == code), n))
+            in_items = (kind == _ITEMS) & (F.col("action") == code)
+            in_cats = (kind == _CATS) & (F.col("action") == code)
+            column = {
+                COUNT: rows,
+                ITEM_NUM: F.when(rows > 0, F.count(F.when(in_items, value))),
+                CAT_NUM: F.when(rows > 0, F.count(F.when(in_cats, value))),
+                CAT_MOST: F.max_by(value, F.when(in_cats, _favourite_key(n, value))),
+            }[feature]
+            columns.append(column.cast("long").alias(f"{prefix}{name}{feature}"))
+    if ACTION_DAYS in features:
+        columns.append(F.count(F.when(kind == _DAYS, value)).cast("long").alias(f"{prefix}{ACTION_DAYS}"))
+    return _facts(log, keys, kinds).groupBy(*keys).agg(*columns)
+
+
+def rows_of_pairs(log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Log rows whose (user, merchant) occurs in ``pairs``.
+
+    The join key carries a salt taken from the row, and each pair is repeated for every
+    salt, so a pair with very many rows is not joined in one task.
+    """
+    salt = F.pmod(F.hash("item_id", "time_stamp"), F.lit(_JOIN_SALTS))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1)))
+    wanted = pairs.select(*PAIR_KEYS).distinct().select(*PAIR_KEYS, salts.alias("salt"))
+    return log.withColumn("salt", salt).join(wanted, [*PAIR_KEYS, "salt"], "left_semi").select(log.columns)

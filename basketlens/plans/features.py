@@ -1,17 +1,16 @@
 """The repeat-purchase feature matrix: profile, 17 pair and 17 user features per labelled pair.
 
-``feature_matrix`` reads the log once into a checkpointed grain, partitioned on
-``user_id`` unless one user is too heavy for that; both families are aggregated
-from it (without further shuffles when colocated), and three left joins put
-them, and the profile, on the labelled pairs. Colocated, only the per-pair
-family (one row per active pair) is shuffled again, for the join on (user,
-merchant); the per-user family joins on ``user_id`` where it lies.
+Single features are aggregated straight from the log. The matrix reads the log once for the
+pair features, keeping only rows of labelled pairs before anything is grouped, and once for
+the user features, then joins both and the profile to the labelled pairs.
 The block functions produce the same columns as four separate tables, the layout
 in which the features are exchanged as comma-separated folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,98 +46,88 @@ def _typed(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select([F.col(c).cast(_MATRIX_TYPES[c]).alias(c) for c in columns])
 
 
-# Families over every active key.
+# Features of every active key.
 
 
 def pair_features(log: DataFrame) -> DataFrame:
     """All 17 pair features for every (user, merchant) with a log row."""
-    return fam.pair_family(fam.grain_by_user(log))
+    return fam.key_features(log, fam.PAIR_KEYS)
 
 
 def user_features(log: DataFrame) -> DataFrame:
     """All 17 user features for every user with a log row."""
-    return fam.user_family(fam.grain_by_user(log))
-
-
-def _pick(df: DataFrame, keys: list[str], suffixes: tuple[str, ...]) -> DataFrame:
-    return df.select(*keys, *[c for c in df.columns if c not in keys and c.endswith(suffixes)])
+    return fam.key_features(log, fam.USER_KEYS)
 
 
 def pair_action_counts(log: DataFrame) -> DataFrame:
-    return _pick(pair_features(log), fam.PAIR_KEYS, ("Count",))
+    return fam.action_counts(log, fam.PAIR_KEYS)
 
 
 def pair_distinct_items(log: DataFrame) -> DataFrame:
-    return _pick(pair_features(log), fam.PAIR_KEYS, ("ItemNum",))
+    return fam.key_features(log, fam.PAIR_KEYS, [fam.ITEM_NUM])
 
 
 def pair_distinct_categories(log: DataFrame) -> DataFrame:
-    return _pick(pair_features(log), fam.PAIR_KEYS, ("CatNum",))
+    return fam.key_features(log, fam.PAIR_KEYS, [fam.CAT_NUM])
 
 
 def pair_top_category(log: DataFrame) -> DataFrame:
-    return _pick(pair_features(log), fam.PAIR_KEYS, ("CatMost",))
+    return fam.key_features(log, fam.PAIR_KEYS, [fam.CAT_MOST])
 
 
 def pair_active_days(log: DataFrame) -> DataFrame:
-    return _pick(pair_features(log), fam.PAIR_KEYS, ("ActionDays",))
+    return fam.key_features(log, fam.PAIR_KEYS, [fam.ACTION_DAYS])
 
 
 def user_action_counts(log: DataFrame) -> DataFrame:
-    return _pick(user_features(log), fam.USER_KEYS, ("Count",))
+    return fam.action_counts(log, fam.USER_KEYS)
 
 
 def user_distinct_items(log: DataFrame) -> DataFrame:
-    return _pick(user_features(log), fam.USER_KEYS, ("ItemNum",))
+    return fam.key_features(log, fam.USER_KEYS, [fam.ITEM_NUM])
 
 
 def user_distinct_categories(log: DataFrame) -> DataFrame:
-    return _pick(user_features(log), fam.USER_KEYS, ("CatNum",))
+    return fam.key_features(log, fam.USER_KEYS, [fam.CAT_NUM])
 
 
 def user_top_category(log: DataFrame) -> DataFrame:
-    return _pick(user_features(log), fam.USER_KEYS, ("CatMost",))
+    return fam.key_features(log, fam.USER_KEYS, [fam.CAT_MOST])
 
 
 def user_active_days(log: DataFrame) -> DataFrame:
-    return _pick(user_features(log), fam.USER_KEYS, ("ActionDays",))
+    return fam.key_features(log, fam.USER_KEYS, [fam.ACTION_DAYS])
 
 
 # Features on the labelled pairs.
 
 
-def feature_matrix(
-    log: DataFrame, info: DataFrame, pairs: DataFrame, weight: str | None = None, colocate: bool | None = None
-) -> DataFrame:
-    """One 39-column row per distinct labelled pair; NULLs are never filled.
-
-    ``weight`` names a row-count column when ``log`` holds grain rows rather than
-    actions; ``colocate`` forces the user-partitioned grain (fewer shuffles) or
-    per-family shuffles (which split very heavy users); by default the data decides.
-    """
-    spine = labelled_pairs(pairs)
-    grain = fam.grain_by_user(log, weight=weight, colocate=colocate)
-    profile = one_per_user(info).select("user_id", "age_range", "gender")
-    matrix = (
-        spine.join(fam.pair_family(grain), fam.PAIR_KEYS, "left")
-        .join(fam.user_family(grain), "user_id", "left")
-        .join(profile, "user_id", "left")
-    )
-    return _typed(matrix, schemas.MATRIX_COLUMNS)
+def _with_pair_features(spine: DataFrame, log: DataFrame, features: Sequence[str] = fam.ALL_FEATURES) -> DataFrame:
+    wanted = fam.key_features(fam.rows_of_pairs(log, spine), fam.PAIR_KEYS, features)
+    return spine.join(wanted, fam.PAIR_KEYS, "left")
 
 
-def feature_block(
-    log: DataFrame, info: DataFrame | None, pairs: DataFrame, name: str, grain: DataFrame | None = None
-) -> DataFrame:
-    """One of the four feature blocks on the labelled pairs (``grain`` may be shared between blocks)."""
-    spine = labelled_pairs(pairs)
-    grain = grain if grain is not None else fam.grain_by_user(log)
-    if name.startswith("pair"):
-        block = spine.join(fam.pair_family(grain), fam.PAIR_KEYS, "left")
-    else:
-        block = spine.join(fam.user_family(grain), "user_id", "left")
+def _with_user_features(spine: DataFrame, log: DataFrame, features: Sequence[str] = fam.ALL_FEATURES) -> DataFrame:
+    return spine.join(fam.key_features(log, fam.USER_KEYS, features), "user_id", "left")
+
+
+def _with_profile(spine: DataFrame, info: DataFrame) -> DataFrame:
+    return spine.join(one_per_user(info).select("user_id", "age_range", "gender"), "user_id", "left")
+
+
+def feature_matrix(log: DataFrame, info: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One 39-column row per distinct labelled pair; NULLs are never filled."""
+    matrix = _with_pair_features(labelled_pairs(pairs), log)
+    return _typed(_with_profile(_with_user_features(matrix, log), info), schemas.MATRIX_COLUMNS)
+
+
+def feature_block(log: DataFrame, info: DataFrame | None, pairs: DataFrame, name: str) -> DataFrame:
+    """One of the four feature blocks on the labelled pairs; only its own features are computed."""
+    add = _with_pair_features if name.startswith("pair") else _with_user_features
+    features = (fam.COUNT, fam.ITEM_NUM) if name.endswith("actions") else (fam.CAT_NUM, fam.CAT_MOST, fam.ACTION_DAYS)
+    block = add(labelled_pairs(pairs), log, features)
     if name == "pair_actions":
-        block = block.join(one_per_user(info).select("user_id", "age_range", "gender"), "user_id", "left")
+        block = _with_profile(block, info)
     return _typed(block, ["user_id", "merchant_id"] + BLOCKS[name])
 
 
@@ -169,17 +158,9 @@ def read_matrix_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def matrix_via_blocks(spark: SparkSession, log: DataFrame, info: DataFrame, pairs: DataFrame, out_dir: str) -> DataFrame:
-    """Write the four blocks as CSV folders, merge them back, and write the headed matrix CSV.
-
-    The blocks are column sets of one matrix plan, stored once as Parquet, so the
-    log is read and aggregated once for all four; merging then works only from
-    the comma-separated block folders.
-    """
-    stored = f"{out_dir}/matrix_table"
-    feature_matrix(log, info, pairs).write.mode("overwrite").parquet(stored)
-    matrix = spark.read.parquet(stored)
-    for name, columns in BLOCKS.items():
-        write_block(matrix.select("user_id", "merchant_id", *columns), f"{out_dir}/blocks/{name}")
+    """Write the four blocks as CSV folders, merge them back, and write the headed matrix CSV."""
+    for name in BLOCKS:
+        write_block(feature_block(log, info, pairs, name), f"{out_dir}/blocks/{name}")
     merged = merge_blocks({name: read_block(spark, f"{out_dir}/blocks/{name}", name) for name in BLOCKS})
     write_matrix_csv(merged, f"{out_dir}/matrix")
     return read_matrix_csv(spark, f"{out_dir}/matrix")

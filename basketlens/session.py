@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,30 +74,3 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     source = data_dir.rstrip("/")
     key = f"{posixpath.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
     return posixpath.join(shared_root(spark), "basketlens", key, *parts)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared root if the context has no folder yet."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(posixpath.join(shared_root(spark), "basketlens", "_rdd_checkpoints"))
-
-
-@contextmanager
-def static_partitioning(spark: SparkSession):
-    """Plan the enclosed jobs without adaptive execution, then restore the setting.
-
-    A checkpoint records the partitioning of the plan that produced it only when
-    that partitioning is fixed at planning time; later stages then reuse it
-    instead of shuffling again.
-    """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

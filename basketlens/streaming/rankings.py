@@ -1,44 +1,47 @@
 """Sale-day rankings kept current while the log streams in.
 
-Exact counts per item (or merchant) live in the state store of a streaming
-aggregation; nothing is dropped for lateness, so there is no watermark. The
-state holds one row per item or merchant, a catalogue-sized and therefore
-bounded table. After every micro-batch the complete counts are cut to the top
-``k`` and published as a committed snapshot.
+Each micro-batch is reduced to counts per item (or merchant) with the batch report's own
+plan, so users' rows are combined before they meet the profile table, and joins are planned
+adaptively. The counts are stored as the batch's own partition, which a replay after a
+restart replaces; nothing is dropped for lateness. The ranking of all batches so far is
+published after each one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens import schemas
-from basketlens.operators.filters import age_cohort
 from basketlens.operators.ranking import top_k
-from basketlens.plans.popularity import TOP_K, day_engagements
-from basketlens.sources.snapshots import SnapshotTable
+from basketlens.plans.popularity import TOP_K, item_engagement_counts, merchant_engagement_counts_young
+from basketlens.sources.batches import read_batches, write_batch
 
 
-def _publisher(root: str, key: str, k: int):
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(counts.sparkSession, root)
-        latest = table.latest_id()
-        if latest is not None and latest >= batch_id:
-            return  # replayed batch: its ranking is already published
-        table.commit(batch_id, top_k(counts, key, k))
+def _columns(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(name, T.LongType()) for name in names])
 
-    return publish
 
+def _start(
+    log_stream: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    key: str,
+    k: int,
+    checkpoint: str,
+    out_root: str,
+    available_now: bool,
+) -> StreamingQuery:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(count(batch), batch_id, f"{out_root}/counts")
+        stored = read_batches(batch.sparkSession, f"{out_root}/counts", _columns(key, "n"))
+        totals = stored.where(F.col("batch_id") <= batch_id).groupBy(key).agg(F.sum("n").alias("n"))
+        write_batch(top_k(totals, key, k), batch_id, f"{out_root}/rankings")
 
-def _start(counts: DataFrame, key: str, k: int, checkpoint: str, out_root: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_publisher(out_root, key, k))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = log_stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -51,9 +54,10 @@ def start_popular_items(
     k: int = TOP_K,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream the item ranking of ``day`` into snapshots under ``out_root``."""
-    counts = day_engagements(log_stream, day).groupBy("item_id").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    return _start(counts, "item_id", k, checkpoint, out_root, available_now)
+    """Stream the item ranking of ``day`` into ``out_root``."""
+    return _start(
+        log_stream, lambda batch: item_engagement_counts(batch, day), "item_id", k, checkpoint, out_root, available_now
+    )
 
 
 def start_young_merchants(
@@ -66,20 +70,23 @@ def start_young_merchants(
     k: int = TOP_K,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream the under-30 merchant ranking of ``day``; ``info`` is a static table.
+    """Stream the under-30 merchant ranking of ``day``; ``info`` is a static table."""
+    return _start(
+        log_stream,
+        lambda batch: merchant_engagement_counts_young(batch, info, day, bands),
+        "merchant_id",
+        k,
+        checkpoint,
+        out_root,
+        available_now,
+    )
 
-    The cohort (distinct users in ``bands``) is computed once and stored beside the
-    ranking, so each micro-batch joins a small stored user list instead of
-    aggregating the profile table again.
-    """
-    spark = log_stream.sparkSession
-    cohort_path = f"{out_root}/_cohort"
-    age_cohort(info, bands).write.mode("overwrite").parquet(cohort_path)
-    young = day_engagements(log_stream, day).join(spark.read.parquet(cohort_path), "user_id", "left_semi")
-    counts = young.groupBy("merchant_id").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    return _start(counts, "merchant_id", k, checkpoint, out_root, available_now)
 
+def published(spark: SparkSession, out_root: str, key: str) -> DataFrame:
+    """The last published ranking by ``key`` (``item_id`` or ``merchant_id``).
 
-def published(spark, out_root: str) -> DataFrame | None:
-    """The last published ranking."""
-    return SnapshotTable(spark, out_root).read()
+    A batch after which nothing is ranked yet stores no rows, and then neither did any before it.
+    """
+    rankings = read_batches(spark, f"{out_root}/rankings", _columns("rank", key, "n"))
+    last = rankings.agg(F.max("batch_id")).first()[0]
+    return rankings.where(F.col("batch_id") == F.lit(last)).drop("batch_id")

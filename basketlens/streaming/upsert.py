@@ -1,71 +1,42 @@
-"""Per-pair action counts merged into a stored table batch by batch.
+"""Per-pair action counts kept current batch by batch.
 
-Each micro-batch is first reduced to per-pair counts (a partial aggregate, so a
-hot pair costs one row per task), then joined into the last committed snapshot
-(the table is scanned, not shuffled, when the batch is small enough to be
-broadcast) and committed as the snapshot of that batch id. A
-batch whose id is already committed is skipped, so replays after a restart are
-idempotent. A table format with MERGE would rewrite only changed files; this
-layout rewrites the table per batch.
+Each micro-batch is reduced to per-pair counts and written as its own partition of the
+stored table, so a batch writes no more than its own pairs, and a batch replayed after a
+restart replaces its partition instead of adding rows twice. Reading sums the
+partitions per pair; ``compact`` does so once for all later readers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens import schemas
-from basketlens.sources.snapshots import SnapshotTable
+from basketlens.operators.features import PAIR_KEYS, action_counts
+from basketlens.sources.batches import read_batches, write_batch
 
 COUNT_COLUMNS = [f"merchant{name}Count" for name, _ in schemas.ACTIONS]
+_TABLE = T.StructType([T.StructField(c, T.LongType()) for c in [*PAIR_KEYS, *COUNT_COLUMNS]])
 
 
-def batch_pair_counts(log: DataFrame) -> DataFrame:
-    """Per-pair action counts of some log rows; NULL where the pair has no such action."""
-    return log.groupBy("user_id", "merchant_id").agg(
-        *[
-            F.sum(F.when(F.col("action_type") == code, F.lit(1))).cast("long").alias(f"merchant{name}Count")
-            for name, code in schemas.ACTIONS
-        ]
-    )
+def merge_batch(batch: DataFrame, batch_id: int, table_root: str) -> None:
+    """Add one batch of log rows to the pair table."""
+    write_batch(action_counts(batch, PAIR_KEYS), batch_id, table_root)
 
 
-def _plus(a: F.Column, b: F.Column) -> F.Column:
-    """a + b with NULL as 0, NULL only when both are NULL."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None).cast("long")).otherwise(
-        F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    )
+def pair_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """The pair table: NULL where the pair never had the action."""
+    stored = read_batches(spark, table_root, _TABLE)
+    return stored.groupBy(*PAIR_KEYS).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
 
 
-def add_counts(current: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Add per-pair counts ``delta`` into the table ``current``.
-
-    The stored table is joined with the batch, never shuffled for it: with a
-    batch of measured small size adaptive execution broadcasts the batch, so
-    the table is only scanned (once to update its rows, once to find which
-    batch pairs it already holds) and rewritten. Pairs new to the table are the
-    batch pairs it did not match.
-    """
-    keys = ["user_id", "merchant_id"]
-    if current is None:
-        return delta.select(*keys, *COUNT_COLUMNS)
-    batch = delta.select(*keys, *[F.col(c).alias(f"batch_{c}") for c in COUNT_COLUMNS], F.lit(True).alias("in_batch"))
-    joined = current.select(*keys, *COUNT_COLUMNS).join(batch, keys, "left")
-    updated = joined.select(*keys, *[_plus(F.col(c), F.col(f"batch_{c}")).alias(c) for c in COUNT_COLUMNS])
-    matched = current.select(*keys).join(batch.select(*keys), keys, "inner")
-    new = delta.select(*keys, *COUNT_COLUMNS).join(matched, keys, "left_anti")
-    return updated.unionByName(new)
-
-
-def merge_batch(batch: DataFrame, batch_id: int, table_root: str) -> bool:
-    """Add one batch of log rows into the pair table; False when the batch id is already committed."""
-    table = SnapshotTable(batch.sparkSession, table_root)
-    latest = table.latest_id()
-    if latest is not None and latest >= batch_id:
-        return False
-    table.commit(batch_id, add_counts(table.read(), batch_pair_counts(batch)))
-    return True
+def compact(spark: SparkSession, table_root: str, new_root: str) -> None:
+    """Write the table with one row per pair under ``new_root``, from where the stream can go on."""
+    last = read_batches(spark, table_root, _TABLE).agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        write_batch(pair_counts(spark, table_root), last, new_root)
 
 
 def start_pair_counts_upsert(log_stream: DataFrame, checkpoint: str, table_root: str, available_now: bool = True) -> StreamingQuery:

@@ -94,13 +94,6 @@ def test_features_survive_repartitioning(spark, odd):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_matrix_without_colocation_is_the_same(spark, odd):
-    log, info, pairs = tables.user_log(spark, odd), tables.user_info(spark, odd), tables.train_pairs(spark, odd)
-    colocated = features.feature_matrix(log, info, pairs)
-    spread = features.feature_matrix(log, info, pairs, colocate=False)
-    assert sorted(colocated.collect()) == sorted(spread.collect())
-
-
 def test_families_with_one_user_holding_a_third_of_rows(spark):
     import random
 
@@ -118,13 +111,21 @@ def test_families_with_one_user_holding_a_third_of_rows(spark):
         rows.append((user, item, cat, item % 5, 1, day, action, None))
     log = spark.createDataFrame(rows, schemas.USER_LOG).repartition(5)
     con = duck_tables({"user_log": log})
-    def layout(grain):
-        return grain._jdf.queryExecution().executedPlan().outputPartitioning().toString()
-
-    # Left to decide, the grain is not colocated by user when one user holds a third of it.
-    assert not layout(features.fam.grain_by_user(log, partitions=16)).startswith("hashpartitioning(user_id")
-    assert layout(features.fam.grain_by_user(log, partitions=16, colocate=True)).startswith("hashpartitioning(user_id")
-    for colocate in (True, False):
-        grain = features.fam.grain_by_user(log, colocate=colocate)
-        assert_matches_sql(features.fam.user_family(grain), con, features.USER_FEATURES_SQL)
-        assert_matches_sql(features.fam.pair_family(grain), con, features.PAIR_FEATURES_SQL)
+    assert_matches_sql(features.user_features(log), con, features.USER_FEATURES_SQL)
+    assert_matches_sql(features.pair_features(log), con, features.PAIR_FEATURES_SQL)
+
+
+def test_single_counts_need_one_shuffle(spark, odd):
+    plan = features.pair_action_counts(tables.user_log(spark, odd))._jdf.queryExecution().toString()
+    physical = plan[plan.index("== Physical Plan ==") :]
+    assert physical.count("Exchange hashpartitioning") == 1 and "Generate" not in physical
+
+
+def test_rows_of_pairs_keeps_every_row_of_wanted_pairs(spark, odd):
+    log = tables.user_log(spark, odd)
+    pairs = tables.train_pairs(spark, odd)
+    got = features.fam.rows_of_pairs(log, pairs)
+    assert got.columns == log.columns
+    wanted = {(r[0], r[1]) for r in pairs.select("user_id", "merchant_id").collect() if None not in tuple(r)}
+    want = [r for r in log.collect() if (r["user_id"], r["merchant_id"]) in wanted]
+    assert sorted(map(str, got.collect())) == sorted(map(str, want)) and want

@@ -32,14 +32,14 @@ def small(spark, request):
 def test_streamed_item_ranking_equals_batch(spark, small, scratch):
     log = tables.user_log(spark, small)
     _run_two_waves(spark, log, scratch, lambda s, ck: rankings.start_popular_items(s, ck, f"{scratch}/out"))
-    got = sorted(rankings.published(spark, f"{scratch}/out").collect())
+    got = sorted(rankings.published(spark, f"{scratch}/out", "item_id").collect())
     assert got == sorted(popularity.popular_items(log).collect())
 
 
 def test_streamed_young_merchants_equal_batch(spark, small, scratch):
     log, info = tables.user_log(spark, small), tables.user_info(spark, small)
     _run_two_waves(spark, log, scratch, lambda s, ck: rankings.start_young_merchants(s, info, ck, f"{scratch}/out"))
-    got = sorted(rankings.published(spark, f"{scratch}/out").collect())
+    got = sorted(rankings.published(spark, f"{scratch}/out", "merchant_id").collect())
     assert got == sorted(popularity.popular_merchants_young(log, info).collect())
 
 
@@ -60,16 +60,15 @@ def test_pair_upsert_equals_batch_and_replays_are_idempotent(spark, small, scrat
     log = tables.user_log(spark, small)
     root = f"{scratch}/pairs"
     _run_two_waves(spark, log, scratch, lambda s, ck: upsert.start_pair_counts_upsert(s, ck, root))
-    table = SnapshotTable(spark, root)
-    before = sorted(table.read().collect())
+    before = sorted(upsert.pair_counts(spark, root).collect())
     assert before == sorted(features.pair_action_counts(log).collect())
-    # Replaying the last committed batch changes nothing; the next batch id is added.
-    last = table.latest_id()
-    assert not upsert.merge_batch(log, last, root)
-    assert sorted(table.read().collect()) == before
-    assert upsert.merge_batch(log, last + 1, root)
-    doubled = features.pair_action_counts(log.unionByName(log))
-    assert sorted(table.read().collect()) == sorted(doubled.collect())
+    # Rows of one batch replace that batch when it is replayed, and add up under a new id.
+    for _ in range(2):
+        upsert.merge_batch(log, 1000, root)
+    doubled = sorted(features.pair_action_counts(log.unionByName(log)).collect())
+    assert sorted(upsert.pair_counts(spark, root).collect()) == doubled
+    upsert.compact(spark, root, f"{scratch}/compacted")
+    assert sorted(upsert.pair_counts(spark, f"{scratch}/compacted").collect()) == doubled
 
 
 def test_ingest_equals_parse(spark, small, scratch):
@@ -88,10 +87,32 @@ def test_ingest_equals_parse(spark, small, scratch):
 def test_incremental_matrix_equals_full_matrix(spark, small, scratch):
     log, info, pairs = tables.user_log(spark, small), tables.user_info(spark, small), tables.train_pairs(spark, small)
     root = f"{scratch}/state"
-    halves = [log.where(F.col("arrived_at") < F.lit("2026-10-01")), log.where(F.col("arrived_at") >= F.lit("2026-10-01"))]
-    for batch_id, batch in enumerate(halves):
-        refresh.refresh_matrix(batch, batch_id, info, pairs, root)
-    # A replayed batch leaves the table as it is.
-    assert refresh.refresh_matrix(halves[1], 1, info, pairs, root) is None
-    got = sorted(refresh.stored_matrix(spark, root).collect())
+    cuts = ("2026-06-01", "2026-10-01")
+    parts = [
+        log.where(F.col("arrived_at") < cuts[0]),
+        log.where((F.col("arrived_at") >= cuts[0]) & (F.col("arrived_at") < cuts[1])),
+        log.where(F.col("arrived_at") >= cuts[1]),
+    ]
+    refresh.start_matrix(info, pairs, root)
+    for batch_id in (0, 1, 1):  # the second batch is replayed
+        refresh.refresh_matrix(parts[batch_id], batch_id, info, pairs, root)
+    so_far = parts[0].unionByName(parts[1])
+    assert sorted(refresh.stored_matrix(spark, root).collect()) == sorted(features.feature_matrix(so_far, info, pairs).collect())
+    # The refresh goes on from a compacted copy.
+    refresh.compact(spark, root, f"{scratch}/compacted")
+    refresh.refresh_matrix(parts[2], 2, info, pairs, f"{scratch}/compacted")
+    got = sorted(refresh.stored_matrix(spark, f"{scratch}/compacted").collect())
     assert got == sorted(features.feature_matrix(log, info, pairs).collect())
+
+
+def test_a_batch_writes_only_pairs_of_its_users(spark, scratch):
+    from . import fixture_tables as fx
+
+    log, info, pairs = fx.log(spark), fx.info(spark), fx.pairs(spark)
+    result = refresh.refresh_by_arrival_day(log, info, pairs, scratch)
+    assert sorted(result.collect(), key=str) == sorted(features.feature_matrix(log, info, pairs).collect(), key=str)
+    stored = spark.read.parquet(f"{scratch}/matrix")
+    # User 6 acts on 9 and 10 November, before all others but for one view of user 1 in May.
+    written = {(r["batch_id"], r["user_id"]) for r in stored.where("batch_id >= 0").collect()}
+    by_batch = [sorted(u for b, u in written if b == batch) for batch in sorted({b for b, _ in written})]
+    assert by_batch == [[1], [6], [6], [1, 2, 7]]
