@@ -97,26 +97,26 @@ def key_features(log: DataFrame, keys: Sequence[str], features: Sequence[str] =
     if ACTION_DAYS in features:
         kinds.append(_DAYS)
 
-    kind, value, n = F.col("kind"), F.col("value"), F.col("n")
     columns = []
     for feature in schemas.MEASURES:
         if feature not in features:
             continue
         for name, code in schemas.ACTIONS:
             # Every row of the action has one fact of the first kind.
-            rows = F.sum(F.when((kind == kinds[0]) & (F.col("action") == code), n))
-            in_items = (kind == _ITEMS) & (F.col("action") == code)
-            in_cats = (kind == _CATS) & (F.col("action") == code)
+            rows = f"sum(n) FILTER (WHERE kind = {kinds[0]} AND action = {code})"
+            items = f"count(value) FILTER (WHERE kind = {_ITEMS} AND action = {code})"
+            cats = f"FILTER (WHERE kind = {_CATS} AND action = {code})"
             column = {
                 COUNT: rows,
-                ITEM_NUM: F.when(rows > 0, F.count(F.when(in_items, value))),
-                CAT_NUM: F.when(rows > 0, F.count(F.when(in_cats, value))),
-                CAT_MOST: F.max_by(value, F.when(in_cats, _favourite_key(n, value))),
+                ITEM_NUM: f"CASE WHEN {rows} > 0 THEN {items} END",
+                CAT_NUM: f"CASE WHEN {rows} > 0 THEN count(value) {cats} END",
+                CAT_MOST: f"max_by(value, weight) {cats}",
             }[feature]
-            columns.append(column.cast("long").alias(f"{prefix}{name}{feature}"))
+            columns.append(F.expr(f"{column} AS {prefix}{name}{feature}"))
     if ACTION_DAYS in features:
-        columns.append(F.count(F.when(kind == _DAYS, value)).cast("long").alias(f"{prefix}{ACTION_DAYS}"))
-    return _facts(log, keys, kinds).groupBy(*keys).agg(*columns)
+        columns.append(F.expr(f"count(value) FILTER (WHERE kind = {_DAYS}) AS {prefix}{ACTION_DAYS}"))
+    facts = _facts(log, keys, kinds).withColumn("weight", _favourite_key(F.col("n"), F.col("value")))
+    return facts.groupBy(*keys).agg(*columns)
 
 
 def rows_of_pairs(log: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def block_schema(name: str) -> T.StructType:
 
 
 def _typed(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select([F.col(c).cast(_MATRIX_TYPES[c]).alias(c) for c in columns])
+    return df.selectExpr(*[f"CAST({c} AS {_MATRIX_TYPES[c].simpleString()}) AS {c}" for c in columns])
 
 
 # Features of every active key.

@@ -39,6 +39,16 @@ def user_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_info", schemas.USER_INFO)
 
 
+def open_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions of shoppers without labelled pairs."""
+    return read_table(spark, data_dir, "open_log", schemas.USER_LOG)
+
+
+def open_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of shoppers without labelled pairs."""
+    return read_table(spark, data_dir, "open_info", schemas.USER_INFO)
+
+
 def train_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "train_pairs", schemas.TRAIN_PAIRS)
 
