@@ -1,53 +1,40 @@
-"""Bounded-memory summaries: heavy hitters (Misra-Gries) and distinct counts (HLL sketches).
-
-Heavy hitters run as one ``mapInPandas`` pass: each task keeps at most
-``capacity`` counters for its partition, and the per-task summaries are merged
-by a plain ``groupBy`` sum. Each task undercounts an item by at most
-N_task / (capacity + 1), so the merged estimate ``n_est`` satisfies
-``n - N / (capacity + 1) <= n_est <= n`` with N the total number of rows, on
-every run, however the rows are partitioned.
-"""
+"""Bounded-memory summaries: heavy hitters (frequent-items sketch) and distinct counts (HLL sketches)."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def capacity_for(error: float) -> int:
-    """Counters per task so that the undercount stays within ``error * N``."""
-    return max(1, math.ceil(1.0 / error))
-
+def _tracked_items(error: float) -> int:
+    """Items to track so that a frequent-items sketch is off by at most ``error`` times its rows.
 
-def _summarize(key: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            seen = batch[key].value_counts()
-            counts = counts.add(seen, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                # Subtract the (capacity+1)-th largest counter from all and keep the positive ones.
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        yield pd.DataFrame({key: counts.index.astype("int64"), "n_est": counts.to_numpy(dtype="int64")})
-
-    return run
+    A sketch with a map of m slots, of which three quarters are used, is off by at most
+    3.5 / m of the rows it saw, however they were partitioned.
+    """
+    return math.ceil(0.75 * 3.5 / error)
 
 
 def heavy_hitters(df: DataFrame, key: str, error: float) -> DataFrame:
     """``key, n_est`` for candidate frequent keys of ``df`` (NULL keys are not counted).
 
-    ``n_est`` is a lower bound of the exact count, short by at most ``error * N``.
+    ``n_est`` is a lower bound of the exact count, short by at most ``error * N`` with N
+    the number of counted rows; every key with more rows than that is returned. The
+    sketch never counts too little, so it is sized for half the error, and that half is
+    taken off its counts. Each task keeps one sketch of a size that depends on ``error``
+    alone, and only the sketches are shuffled.
     """
-    capacity = capacity_for(error)
-    keys = df.select(F.col(key).cast("long").alias(key)).where(F.col(key).isNotNull())
-    summaries = keys.mapInPandas(_summarize(key, capacity), schema=f"{key} long, n_est long")
-    return summaries.groupBy(key).agg(F.sum("n_est").cast("long").alias("n_est"))
+    half = error / 2
+    keys = df.where(F.col(key).isNotNull())
+    found = keys.agg(
+        F.expr(f"approx_top_k(`{key}`, {math.ceil(1 / error)}, {_tracked_items(half)})").alias("top"),
+        F.floor(F.count(F.lit(1)) * half).alias("surplus"),
+    )
+    return found.select(F.explode("top").alias("hit"), "surplus").select(
+        F.col("hit.item").alias(key), (F.col("hit.count") - F.col("surplus")).cast("long").alias("n_est")
+    )
 
 
 def approx_distinct(col: F.Column, lg_k: int = 12) -> F.Column:

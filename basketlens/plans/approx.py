@@ -1,6 +1,6 @@
 """Approximate reports: stated error for bounded memory.
 
-* ``approx_popular_items``: Misra-Gries heavy hitters, error ``e * N`` on every run.
+* ``approx_popular_items``: frequent-items sketch, error ``e * N`` on every run.
 * ``approx_pair_distinct_items``: an HLL sketch per (pair, action), nearly exact for small sets.
 * ``approx_daily_buyers``: an HLL sketch per day (about 0.4% standard error at lg_k 16).
 * ``user_activity_quantiles``: Greenwald-Khanna quantiles over per-user row counts.

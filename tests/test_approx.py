@@ -52,6 +52,13 @@ def test_heavy_hitters_bound_holds_on_skew(spark):
     assert all(k in est for k, n in exact.items() if n > bound)
 
 
+def test_heavy_hitters_of_few_rows_are_exact(spark):
+    df = spark.createDataFrame([(3,), (3,), (None,), (4,)], "k long")
+    assert sorted(map(tuple, heavy_hitters(df, "k", 0.001).collect())) == [(3, 2), (4, 1)]
+    assert heavy_hitters(df.limit(0), "k", 0.001).count() == 0
+    assert "Python" not in heavy_hitters(df, "k", 0.001)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_daily_buyers_within_bounds(spark, sf01):
     log = tables.user_log(spark, sf01)
     est = {r[0]: r[1] for r in approx.approx_daily_buyers(log).collect()}
