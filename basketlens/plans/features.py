@@ -296,10 +296,10 @@ def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix_csv_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-plan matrix written as headed CSV and read back by its header."""
+    """The one-plan matrix written as headed CSV and read back with names and types from the text."""
     path = work_dir(spark, data_dir, "feature_matrix_csv")
     write_matrix_csv(feature_matrix(*_inputs(spark, data_dir)), path)
-    return read_matrix_csv(spark, path)
+    return _typed(csv_io.read_inferred_csv(spark, path), schemas.MATRIX_COLUMNS)
 
 
 def feature_matrix_invariants_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Comma-separated inputs and outputs, and ordered text reports.
 
-Inputs are read with fixed schemas, never inferred: an inferring reader needs an
-extra pass over every file and can guess a different type per run.
+Inputs are read with fixed schemas unless the caller asks for inferred types: an
+inferring reader needs an extra pass over every file, and its types depend on the text.
 """
 
 from __future__ import annotations
@@ -59,6 +59,14 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV with the header's names and types taken from the text.
+
+    Empty fields are NULL; a column of empty fields only is a string column.
+    """
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+
+
 def write_headless_csv(df: DataFrame, path: str, null_text: str = "") -> None:
     """Overwrite ``path`` with header-less CSV lines, NULL written as ``null_text``."""
     df.write.mode("overwrite").option("header", False).option("nullValue", null_text).csv(path)

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,9 +33,7 @@ def test_day_partitioned_copy_round_trips_and_prunes(spark, odd, scratch):
     assert back.schema == log.schema
     assert sorted(back.collect(), key=str) == sorted(log.collect(), key=str)
     one_day = back.where(F.col("time_stamp") == 1111)
-    assert "PartitionFilters: [isnotnull(time_stamp" in one_day._jdf.queryExecution().executedPlan().toString() or (
-        "time_stamp" in _plan(one_day) and "PartitionFilters" in _plan(one_day)
-    )
+    assert re.search(r"PartitionFilters: \[[^]]*time_stamp#\d+ = 1111", _plan(one_day))
     assert one_day.count() == log.where(F.col("time_stamp") == 1111).count()
     assert os.path.isdir(path + "/time_stamp=__HIVE_DEFAULT_PARTITION__")
 
@@ -135,3 +134,21 @@ def test_share_lines_match_sql(spark, odd):
     from .helpers import assert_matches_sql, duck
 
     assert_matches_sql(demographics.share_pair_lines_job(spark, odd), duck(odd), demographics.SHARE_PAIR_LINES_SQL)
+
+
+def test_inferred_csv_takes_types_from_the_text(spark, scratch):
+    # Made-up values: zeros, blanks, a column without values, numbers beyond 32 bits.
+    df = spark.createDataFrame([(0, None, 1.5, "a", 1), (None, None, 2.0, None, 5_000_000_000)], "a int, b long, c double, d string, e long")
+    csv_io.write_headed_csv(df, scratch + "/t")
+    back = csv_io.read_inferred_csv(spark, scratch + "/t")
+    assert [f.dataType.simpleString() for f in back.schema.fields] == ["int", "string", "double", "string", "bigint"]
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_matrix_round_trip_is_the_identity(spark, odd):
+    # The small tables leave several feature columns without any value.
+    back = features.feature_matrix_csv_round_trip_job(spark, odd)
+    log, info, pairs = tables.user_log(spark, odd), tables.user_info(spark, odd), tables.train_pairs(spark, odd)
+    matrix = features.feature_matrix(log, info, pairs)
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in matrix.schema]
+    assert sorted(back.collect(), key=str) == sorted(matrix.collect(), key=str)
