@@ -111,11 +111,11 @@ def write_count_report(counts: DataFrame, key: str, path: str) -> None:
     csv_io.write_headless_csv(counts.select(key, "n"), path, null_text='""')
 
 
-# Jobs over a folder of Parquet tables.
+# Jobs over a folder of tables.
 
 
-def _log_info(spark: SparkSession, data_dir: str):
-    return tables.user_log(spark, data_dir), tables.user_info(spark, data_dir)
+def _log_info(spark: SparkSession, data_dir: str, source_format: str = tables.PARQUET):
+    return tables.user_log(spark, data_dir, source_format), tables.user_info(spark, data_dir, source_format)
 
 
 def buyers_on_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,16 +159,24 @@ def daily_buyers_by_gender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_buyers_by_gender(*_log_info(spark, data_dir))
 
 
-def buyer_counts_from_csv(spark: SparkSession, log_csv: str, info_csv: str, out_dir: str, key: str) -> DataFrame:
-    """Buyer counts per ``key`` ('age_range' or 'gender') from CSV inputs, written as CSV lines."""
-    log = csv_io.read_log_csv(spark, log_csv)
-    info = csv_io.read_profiles_csv(spark, info_csv)
-    counts = buyer_profiles(log, info).groupBy(key).agg(_count())
+def _stored_counts(spark: SparkSession, counts: DataFrame, key: str, out_dir: str) -> DataFrame:
     stored = _stored(spark, counts, f"{out_dir}/table")
     write_count_report(stored, key, f"{out_dir}/report")
     return stored
 
 
+def buyer_age_counts_job(spark: SparkSession, data_dir: str, source_format: str = tables.PARQUET) -> DataFrame:
+    """Buyers per age band, stored and written as 'age_range,n' lines."""
+    counts = buyer_age_counts(*_log_info(spark, data_dir, source_format))
+    return _stored_counts(spark, counts, "age_range", work_dir(spark, data_dir, "buyer_age_counts"))
+
+
+def buyer_gender_counts_job(spark: SparkSession, data_dir: str, source_format: str = tables.PARQUET) -> DataFrame:
+    """Buyers per gender, stored and written as 'gender,n' lines."""
+    counts = buyer_gender_counts(*_log_info(spark, data_dir, source_format))
+    return _stored_counts(spark, counts, "gender", work_dir(spark, data_dir, "buyer_gender_counts"))
+
+
 def share_pair_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both share reports as '(key,share)' lines, each also written as a text file."""
     log, info = _log_info(spark, data_dir)

@@ -309,15 +309,29 @@ def feature_matrix_invariants_job(spark: SparkSession, data_dir: str) -> DataFra
     return assert_invariants(spark.read.parquet(path))
 
 
-def feature_block_from_csv(
-    spark: SparkSession, name: str, log_csv: str, pairs_csv: str, out_dir: str, info_csv: str | None = None
-) -> DataFrame:
-    """One feature block from headed CSV inputs, overwritten as a CSV folder and read back."""
-    log = csv_io.read_log_csv(spark, log_csv)
-    pairs = csv_io.read_pairs_csv(spark, pairs_csv)
-    info = csv_io.read_profiles_csv(spark, info_csv) if info_csv else None
-    write_block(feature_block(log, info, pairs, name), out_dir)
-    return read_block(spark, out_dir, name)
+def _block_job(spark: SparkSession, data_dir: str, name: str, source_format: str) -> DataFrame:
+    """One feature block, overwritten as a CSV folder and read back."""
+    log, pairs = tables.user_log(spark, data_dir, source_format), tables.train_pairs(spark, data_dir, source_format)
+    info = tables.user_info(spark, data_dir, source_format) if name == "pair_actions" else None
+    path = work_dir(spark, data_dir, "feature_blocks", name)
+    write_block(feature_block(log, info, pairs, name), path)
+    return read_block(spark, path, name)
+
+
+def feature_block_pair_actions_job(spark: SparkSession, data_dir: str, source_format: str = tables.PARQUET) -> DataFrame:
+    return _block_job(spark, data_dir, "pair_actions", source_format)
+
+
+def feature_block_pair_categories_job(spark: SparkSession, data_dir: str, source_format: str = tables.PARQUET) -> DataFrame:
+    return _block_job(spark, data_dir, "pair_categories", source_format)
+
+
+def feature_block_user_actions_job(spark: SparkSession, data_dir: str, source_format: str = tables.PARQUET) -> DataFrame:
+    return _block_job(spark, data_dir, "user_actions", source_format)
+
+
+def feature_block_user_categories_job(spark: SparkSession, data_dir: str, source_format: str = tables.PARQUET) -> DataFrame:
+    return _block_job(spark, data_dir, "user_categories", source_format)
 
 
 # Reference SQL (DuckDB), written the slow way: one join per action and measure.

@@ -144,19 +144,7 @@ def write_ranking(spark: SparkSession, ranking: DataFrame, key: str, out_dir: st
     return stored.select("rank", key, "n")
 
 
-def popular_items_day_from_csv(spark: SparkSession, log_csv: str, out_dir: str) -> DataFrame:
-    """Sale-day item ranking from action-log CSV files, written as a text report."""
-    return write_ranking(spark, popular_items(csv_io.read_log_csv(spark, log_csv)), "item_id", out_dir)
-
-
-def popular_merchants_young_from_csv(spark: SparkSession, log_csv: str, info_csv: str, out_dir: str) -> DataFrame:
-    """Sale-day under-30 merchant ranking from log and profile CSV files, written as a text report."""
-    log = csv_io.read_log_csv(spark, log_csv)
-    info = csv_io.read_profiles_csv(spark, info_csv)
-    return write_ranking(spark, popular_merchants_young(log, info), "merchant_id", out_dir)
-
-
-# Jobs over a folder of Parquet tables.
+# Jobs over a folder of tables.
 
 
 def day_engagements_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,12 +163,20 @@ def merchant_engagement_counts_young_job(spark: SparkSession, data_dir: str) ->
     return merchant_engagement_counts_young(tables.user_log(spark, data_dir), tables.user_info(spark, data_dir))
 
 
-def popular_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale-day item ranking over Parquet tables, stored with its text report."""
-    ranking = popular_items(tables.user_log(spark, data_dir))
+def popular_items_job(spark: SparkSession, data_dir: str, source_format: str = tables.PARQUET) -> DataFrame:
+    """Sale-day item ranking, stored with its text report."""
+    ranking = popular_items(tables.user_log(spark, data_dir, source_format))
     return write_ranking(spark, ranking, "item_id", work_dir(spark, data_dir, "popular_items"))
 
 
+def popular_merchants_young_job(spark: SparkSession, data_dir: str, source_format: str = tables.PARQUET) -> DataFrame:
+    """Sale-day merchant ranking among users under 30, stored with its text report."""
+    ranking = popular_merchants_young(
+        tables.user_log(spark, data_dir, source_format), tables.user_info(spark, data_dir, source_format)
+    )
+    return write_ranking(spark, ranking, "merchant_id", work_dir(spark, data_dir, "popular_merchants_young"))
+
+
 def popular_items_every_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular_items_every_day(tables.user_log(spark, data_dir))
 
