@@ -19,21 +19,31 @@ from basketlens.llm.source_mix import mixed_texts
 from basketlens.llm.storage import Scratch, documents
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns as one, so that none clashes with a column an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _together(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``_apart`` was given, in their order."""
+    return found.select([F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c) for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in which a language is found; those without text or letters go."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    found = identify_languages(_apart(docs), learn_languages(docs))
+    return _together(found.where(F.col("lang_pred") != UNKNOWN), docs.columns)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without later copies of long line runs; a document left without lines goes."""
-    cleaned = drop_repeated_lines(docs)
-    return cleaned.where((F.col("lines_removed") == 0) | (F.trim("text") != "")).select(docs.columns)
+    cleaned = drop_repeated_lines(_apart(docs))
+    return _together(cleaned.where((F.col("lines_removed") == 0) | (F.trim("text") != "")), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest doc_id."""
-    return keep_first_of_groups(docs)
+    return _together(keep_first_of_groups(_apart(docs)), docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
