@@ -3,11 +3,13 @@
 Documents are ordered by a hash of their text, then by a hash of their doc_id, so equal
 texts lie side by side. Each pass counts the exact bytes below candidate boundaries of
 that order over all partitions, and looks closer only at the stretches that hold a wanted
-boundary, until every boundary is within the tolerance. Rows then move once.
+boundary, until every boundary is within the tolerance. The whole documents then move
+once, each straight into its shard.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,8 +21,9 @@ SHARDS = 40
 #: How far a boundary may lie from its place, as a share of one shard.
 TOLERANCE = 0.002
 ROW_BYTES = 16
+#: A task writes about so much of a shard.
+PART_BYTES = 1 << 26
 _DIGIT_BITS = 10
-_CELLS = 256
 _LOWEST = -(1 << 63)
 
 
@@ -90,47 +93,52 @@ def find_boundaries(rows: DataFrame, targets: list[float], tolerance: float) ->
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
-    """Put every document into one of ``shards`` shards of nearly equal bytes.
+    """Move every document into one of ``shards`` shards of nearly equal bytes.
 
     A document's size is its UTF-8 length (null: none) plus ``ROW_BYTES``. Copies of a
     text share a shard unless a boundary has to run through them to keep sizes equal.
-    Returns one row per input row: doc_id, size, text_crc32 (null text: that of an empty
-    one), shard and slot (from 0 without gaps within the shard). Rows that repeat both
-    doc_id and text share a shard. Only doc_id and text are read.
+    Returns document (a struct of all columns of ``docs``), size, shard and slot (from 0
+    without gaps within the shard), read from a stored table whose files each hold rows of
+    one shard only. Rows that repeat both doc_id and text share a shard.
     """
     scratch = Scratch(docs.sparkSession, "shards")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = scratch.store(
-        docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.xxhash64(text).alias("text_key"),
-            F.xxhash64(F.lit(1), F.col("doc_id").cast("long")).alias("row_key"),
-        )
-    )
+    size = (F.octet_length(text) + ROW_BYTES).cast("long")
+    text_key, row_key = F.xxhash64(text), F.xxhash64(F.lit(1), F.col("doc_id").cast("long"))
+    rows = scratch.store(docs.select(size.alias("size"), text_key.alias("text_key"), row_key.alias("row_key")))
     total = rows.agg(F.sum("size")).first()[0] or 0
     boundaries = find_boundaries(rows, [total * i / shards for i in range(1, shards)], tolerance * total / shards) if total else []
     shard = F.lit(0)
-    for text_key, row_key in boundaries:
-        beyond = F.col("text_key") > text_key
-        shard = shard + (beyond | (F.col("text_key") == text_key) & (F.col("row_key") >= row_key)).cast("int")
-    # Slots count on from cell to cell, so no task has to number a whole shard.
-    placed = rows.select("doc_id", "size", "text_crc32", shard.alias("shard"), F.pmod("row_key", F.lit(_CELLS)).alias("cell"), "text_key")
-    cells = placed.groupBy("shard", "cell").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    starts = cells.select("shard", "cell", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    within = Window.partitionBy("shard", "cell").orderBy("text_key", "doc_id")
-    # At most shards x cells rows, whatever the data.
-    return (
-        placed.withColumn("rank", F.row_number().over(within))
-        .join(F.broadcast(starts), ["shard", "cell"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("start") + F.col("rank") - 1).cast("long").alias("slot"))
+    for at_text, at_row in boundaries:
+        beyond = F.col("text_key") > at_text
+        shard = shard + (beyond | (F.col("text_key") == at_text) & (F.col("row_key") >= at_row)).cast("int")
+    # A large shard is dealt over several tasks, each with a part of it.
+    parts = max(1, math.ceil(total / shards / PART_BYTES))
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    moved = scratch.store(
+        docs.select(document, size.alias("size"), text_key.alias("text_key"), row_key.alias("row_key"))
+        .select("document", "size", (shard * parts + F.pmod(F.xxhash64("text_key", "row_key"), F.lit(parts)).cast("int")).alias("part"))
+        .repartitionById(shards * parts, F.col("part"))
+        .withColumn("at", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
+    )
+    # Slots count on from part to part; there are shards x parts rows at most.
+    sizes = moved.groupBy("part").agg(F.count(F.lit(1)).alias("n")).withColumn("shard", F.floor(F.col("part") / parts).cast("int"))
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("part", "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    return moved.join(F.broadcast(starts), "part").select(
+        "document", "size", "shard", (F.col("start") + F.col("at")).cast("long").alias("slot")
     )
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shards of the documents table, by the law of equal bytes."""
+    """Digest of the sharded documents table, by the law of equal bytes."""
+    text = F.coalesce(F.col("document.text").cast("string"), F.lit(""))
     return assign_shards(documents(spark, data_dir)).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.col("document.doc_id").cast("long").alias("doc_id"),
+        "size",
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -194,6 +194,16 @@ def test_shards_are_even_and_slots_gapless(docs, no_docs):
     assert sharding.assign_shards(no_docs).count() == 0
 
 
+def test_shards_hold_whole_documents(docs, monkeypatch):
+    monkeypatch.setattr(sharding, "PART_BYTES", 5000)  # several parts a shard
+    found = sharding.assign_shards(docs, shards=3)
+    assert sorted(map(str, found.select("document.*").collect())) == sorted(map(str, docs.collect()))
+    slots = {}
+    for r in found.collect():
+        slots.setdefault(r["shard"], []).append(r["slot"])
+    assert len(slots) == 3 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_packing_round_trip(docs, no_docs):
     from tokenizers import Tokenizer
 
