@@ -9,8 +9,8 @@ the same text is not opened again, so the work ends at a fixpoint.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -35,7 +35,12 @@ KINDS = {
 }
 _ORDER = {kind: at for at, kind in enumerate(KINDS)}
 
-MAX_LAYER_BYTES = 1 << 26
+#: Decompressed data is scanned in blocks of about this size.
+BLOCK_BYTES = 1 << 22
+# The last place where data can be divided: before a byte that stands in no secret and in
+# no encoded stretch, or between two NULs.
+_GAP = re.compile(rb"""(?s:.*)(?:[^\0A-Za-z0-9+/_.=:\-"'\x20\r\n\t%\\{}&#;]|\0(?=\0))""")
+_UTF16 = re.compile(rb"(?:[\t\n\r\x20-~]\0){8,}")
 
 _URL = re.compile(r"(?:[^\s%]*%[0-9A-Fa-f]{2})+[^\s%]*")
 _URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
@@ -77,38 +82,71 @@ def _code_point(found: re.Match) -> str:
     return chr(value) if value < 0x110000 and not 0xD800 <= value < 0xE000 else found[0]
 
 
-def _inflate(data: bytes) -> tuple[bytes, bool]:
-    """Decompressed gzip or zlib data (else the data itself), and if it is all there is."""
-    if data[:2] != b"\x1f\x8b" and (data[:1] != b"\x78" or int.from_bytes(data[:2], "big") % 31):
-        return data, True
-    try:
-        stream = zlib.decompressobj(47)
-        plain = stream.decompress(data, MAX_LAYER_BYTES)
-        return plain, not stream.unconsumed_tail
-    except zlib.error:
-        return data, True
+def _compressed(data: bytes) -> bool:
+    """True if the data starts like gzip or zlib."""
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0
 
 
-def _text_of(encoded: str) -> tuple[str | None, bool]:
-    """The text below base64 and any compression, or None if it holds no text."""
-    body = encoded.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-    except binascii.Error:
-        return None, True
-    whole = True
+def _inflated(chunks: Iterator[bytes], damaged: list[bool]) -> Iterator[bytes]:
+    """Decompressed gzip or zlib data in blocks, all members of it; ``damaged`` grows if it breaks off."""
+    stream, begun = zlib.decompressobj(47), False
+    for chunk in chunks:
+        while True:
+            try:
+                plain = stream.decompress(chunk, BLOCK_BYTES)
+            except zlib.error:
+                damaged += [True] * begun
+                return
+            if plain:
+                begun = True
+                yield plain
+            if stream.eof:
+                chunk = stream.unused_data
+                if not _compressed(chunk):
+                    yield chunk
+                    yield from chunks
+                    return
+                stream = zlib.decompressobj(47)
+            else:
+                chunk = stream.unconsumed_tail
+                if not chunk and len(plain) < BLOCK_BYTES:
+                    break
+    damaged += [True] * begun
+
+
+def _unpacked(data: bytes, damaged: list[bool]) -> Iterator[bytes]:
+    """The data in blocks, decompressed as often as it is compressed."""
+    chunks, heads = iter([data]), set()
     while True:
-        plain, complete = _inflate(data)
-        whole &= complete
-        if plain == data:
-            break
-        data = plain
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None, whole
-    odd = sum(not (c.isprintable() or c.isspace()) for c in text[:256])
-    return (text if odd * 8 <= min(len(text), 256) else None), whole
+        head, more = next(chunks, b""), next(chunks, b"")
+        chunks = itertools.chain([head, more], chunks) if more else iter([head])
+        key = hashlib.sha256(head).digest()
+        if not _compressed(head) or key in heads:  # some archives hold themselves
+            yield from chunks
+            return
+        heads.add(key)
+        if head[:1] == b"\x78":  # also the start of some plain texts
+            yield head
+        chunks = _inflated(chunks, damaged)
+
+
+def _texts_of(encoded: str, damaged: list[bool]) -> Iterator[str]:
+    """All that is below base64 and any compression, as texts; bytes that are no text are replaced."""
+    body = encoded.rstrip("=").replace("-", "+").replace("_", "/")
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    held = b""
+    for block in itertools.chain(_unpacked(base64.b64decode(body + "=" * (-len(body) % 4)), damaged), [None]):
+        held += block or b""
+        end = len(held)
+        if block is not None:
+            gap = _GAP.match(held) if end >= BLOCK_BYTES else None
+            end = gap.end() - (held[gap.end() - 1] != 0) if gap else 0
+        if end:
+            part, held = held[:end], held[end:]
+            yield part.decode("utf-8", "replace")
+            for at in {found.start() % 2 for found in _UTF16.finditer(part)}:
+                yield part[at:].decode("utf-16-le", "replace")
+                yield part[1 - at :].decode("utf-16-be", "replace")
 
 
 def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], int]:
@@ -116,48 +154,51 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tup
 
     Spans are (kind, start, end) in code points of the text, end exclusive. A secret
     found below an encoding spans the encoded characters it came from; below base64
-    that is the whole encoded stretch. Only decompressed data beyond
-    ``MAX_LAYER_BYTES`` for one stretch stays unread, and is counted.
+    that is the whole encoded stretch. Every layer is read whole; only compressed data
+    that is damaged or breaks off can't be, and is counted.
     """
     text = text or ""
     base = sorted(set(_spans(text)), key=lambda s: (s[1], _ORDER[s[0]], s[2]))
-    found, unread = set(base), 0
+    found, damaged = set(base), []
     # A layer's characters map to the text through a list of origins, or, below
     # base64, all to one span.
     seen = {hashlib.sha256(text.encode("utf-8", "replace")).digest()}
-    work: list[Layer] = [(text, None, 0, len(text))]
-    while work:
-        layer, origin, start, end = work.pop()
 
-        def place(a: int, b: int, origin=origin, start=start, end=end, top=layer is text) -> tuple[int, int]:
-            if top:
-                return a, b
-            return (start, end) if origin is None else (origin[a], max(origin[b], origin[b - 1] + 1))
+    def place(layer: Layer, a: int, b: int) -> tuple[int, int]:
+        _, origin, start, end = layer
+        if layer[0] is text:
+            return a, b
+        return (start, end) if origin is None else (origin[a], max(origin[b], origin[b - 1] + 1))
 
-        if layer is not text:
-            found.update((kind, *place(a, b)) for kind, a, b in _spans(layer))
-        new: list[tuple[str, list[int] | None, int, int]] = []
+    def below(layer: Layer) -> Iterator[Layer]:
+        """The layers encoded in a layer, one at a time, so that only one block of a large one is held."""
+        outer, origin, _, _ = layer
         for marker, whole, part, decode in (("%", _URL, _URL_PART, _url), (("\\", "&#"), _UNICODE, _UNICODE_PART, _code_point)):
-            if any(m in layer for m in marker):
-                for match in whole.finditer(layer):
+            if any(m in outer for m in marker):
+                for match in whole.finditer(outer):
                     plain, inner = _substituted(match, part, decode)
                     if plain != match[0]:
-                        new.append((plain, inner, match.start(), match.end()))
-        for match in _BASE64.finditer(layer):
-            plain, complete = _text_of(match[0])
-            unread += not complete
-            if plain:
-                new.append((plain, None, match.start(), match.end()))
-        for plain, inner, a, b in new:
-            key = hashlib.sha256(plain.encode("utf-8", "replace") + b"%d:%d" % place(a, b)).digest()
-            if key not in seen:
-                seen.add(key)
-                if inner is not None and (layer is text or origin is not None):
-                    mapped = inner if origin is None else [origin[i] for i in inner]
-                    work.append((plain, mapped, *place(a, b)))
-                else:
-                    work.append((plain, None, *place(a, b)))
-    return base, sorted(found, key=lambda s: (s[1], _ORDER[s[0]], s[2])), unread
+                        if outer is not text:
+                            inner = None if origin is None else [origin[i] for i in inner]
+                        yield plain, inner, *place(layer, match.start(), match.end())
+        for match in _BASE64.finditer(outer):
+            broken: list[bool] = []
+            for plain in _texts_of(match[0], broken):
+                yield plain, None, *place(layer, match.start(), match.end())
+            damaged.extend(broken[:1])
+
+    work = [below((text, None, 0, len(text)))]
+    while work:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = hashlib.sha256(layer[0].encode("utf-8", "replace") + b"%d:%d" % layer[2:]).digest()
+        if key not in seen:
+            seen.add(key)
+            found.update((kind, *place(layer, a, b)) for kind, a, b in _spans(layer[0]))
+            work.append(below(layer))
+    return base, sorted(found, key=lambda s: (s[1], _ORDER[s[0]], s[2])), len(damaged)
 
 
 def _listed(spans: list[tuple[str, int, int]]) -> str:

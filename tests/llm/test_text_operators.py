@@ -2,8 +2,10 @@
 
 import base64
 import gzip
+import io
 import os
 import re
+import tarfile
 import zlib
 from urllib.parse import quote
 
@@ -95,6 +97,33 @@ def test_encoded_secrets_map_to_the_text(wrap):
     assert found and all(text.index(inner) <= a < b <= text.index(inner) + len(inner) for a, b in found)
 
 
+def _tar_gz(text):
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w:gz") as archive:
+        member = tarfile.TarInfo("settings")
+        member.size = len(text)
+        archive.addfile(member, io.BytesIO(text.encode()))
+    return packed.getvalue()
+
+
+@pytest.mark.parametrize(
+    "pack",
+    [
+        _tar_gz,
+        lambda s: s.encode("utf-16-le"),
+        lambda s: f"Пароль {s}".encode("utf-16-be"),
+        lambda s: b"\xff" + s.encode(),
+        lambda s: gzip.compress(b"other") + gzip.compress(s.encode()),
+        lambda s: gzip.compress(b"some words, " * 9000 + base64.b64encode(s.encode()) + b", more" * 9000),
+    ],
+)
+def test_decoded_layers_are_read_whole(pack, monkeypatch):
+    monkeypatch.setattr(secret_scan, "BLOCK_BYTES", 1000)
+    inner = base64.b64encode(pack("password=correcthorse")).decode()  # made up
+    _, spans, unread = secret_scan.find_secrets(f"before {inner} after")
+    assert [s for s in spans if s[0] == "assign"] == [("assign", 7, 7 + len(inner))] and unread == 0
+
+
 def test_secret_scan_rows(docs, no_docs):
     assert secret_scan.scan_secrets(docs).count() == docs.count()
     assert secret_scan.scan_secrets(no_docs).count() == 0
