@@ -1,8 +1,9 @@
 """Secrets in texts, also below layers of URL, Unicode, base64 and compressed encoding.
 
-Every text starts a worklist of layers. A layer is scanned for secrets, then each
-encoded stretch in it is decoded into a new layer, which joins the worklist with a map
-back to the characters of the original text. A layer whose content was seen before in
+Every text starts a worklist of layers. A layer is scanned for secrets, then decoded
+into new layers: one with all its URL escapes replaced, one with all its Unicode escapes
+replaced, and one for each base64 stretch, also if that is wrapped over several lines.
+They join the worklist with a map back to the characters of the original text. A layer whose content was seen before in
 the same text is not opened again, so the work ends at a fixpoint.
 """
 
@@ -13,7 +14,8 @@ import hashlib
 import itertools
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote_to_bytes
 
 import pandas as pd
@@ -42,13 +44,13 @@ BLOCK_BYTES = 1 << 22
 _GAP = re.compile(rb"""(?s:.*)(?:[^\0A-Za-z0-9+/_.=:\-"'\x20\r\n\t%\\{}&#;]|\0(?=\0))""")
 _UTF16 = re.compile(rb"(?:[\t\n\r\x20-~]\0){8,}")
 
-_URL = re.compile(r"(?:[^\s%]*%[0-9A-Fa-f]{2})+[^\s%]*")
-_URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE_PART = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-_UNICODE = re.compile(r"(?:[^\s\\&]*(?:%s))+[^\s\\&]*" % re.sub(r"\((?!\?)", "(?:", _UNICODE_PART.pattern))
+_URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+_UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2}|={1,2})")
 
-Layer = tuple[str, list[int] | None, int, int]
+Origin = Callable[[int], int]
+Layer = tuple[str, tuple[Origin, ...] | None, int, int]
 
 
 def _spans(text: str) -> Iterator[tuple[str, int, int]]:
@@ -58,18 +60,45 @@ def _spans(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, match.start(), match.end()
 
 
-def _substituted(match: re.Match, part: re.Pattern, decode) -> tuple[str, list[int]]:
-    """The stretch with its encoded parts decoded, and where each character came from."""
-    text, out, origin, at = match.string, [], [], match.start()
-    for found in part.finditer(text, match.start(), match.end()):
+def _substituted(text: str, part: re.Pattern, decode: Callable[[re.Match], str]) -> tuple[str, Origin]:
+    """The text with its encoded parts decoded, and where each character came from."""
+    out, starts, pieces, at, size = [], [], [], 0, 0
+    for found in part.finditer(text):
         plain = decode(found)
+        starts += [size, size + found.start() - at]
+        pieces += [(at, 1, 1), (found.start(), found.end() - found.start(), len(plain))]
         out += [text[at : found.start()], plain]
-        origin += range(at, found.start())
-        width = found.end() - found.start()
-        origin += [found.start() + i * width // max(1, len(plain)) for i in range(len(plain))]
-        at = found.end()
-    out.append(text[at : match.end()])
-    return "".join(out), [*origin, *range(at, match.end() + 1)]
+        size, at = starts[-1] + len(plain), found.end()
+    starts.append(size)
+    pieces.append((at, 1, 1))
+
+    def origin(i: int) -> int:
+        piece = bisect_right(starts, i) - 1
+        begin, width, length = pieces[piece]
+        return begin + (i - starts[piece]) * width // length
+
+    return "".join([*out, text[at:]]), origin
+
+
+def _base64_stretches(text: str) -> Iterator[tuple[str, int, int]]:
+    """Encoded stretches without their line breaks, and where they are: each line, and lines that one wrapped stretch can have."""
+    inner = 0
+    for match in _BASE64.finditer(text):
+        yield match[0], match.start(), match.end()
+        if match.start() < inner:
+            continue
+        # All lines of a wrapped stretch but the last are equally long.
+        lines, end = [match[0]], match.end()
+        while len(lines[-1]) == len(lines[0]) and lines[-1][-1] != "=":
+            line = _NEXT_LINE.match(text, end)
+            if not line or len(line[1]) > len(lines[0]):
+                break
+            lines.append(line[1])
+            end = line.end()
+            if len(line[1]) == len(lines[0]):
+                inner = end
+        if len(lines) > 1:
+            yield "".join(lines), match.start(), end
 
 
 def _url(found: re.Match) -> str:
@@ -160,34 +189,34 @@ def find_secrets(text: str | None) -> tuple[list[tuple[str, int, int]], list[tup
     text = text or ""
     base = sorted(set(_spans(text)), key=lambda s: (s[1], _ORDER[s[0]], s[2]))
     found, damaged = set(base), []
-    # A layer's characters map to the text through a list of origins, or, below
+    # A layer's characters map to the text through a function for each decoding, or, below
     # base64, all to one span.
     seen = {hashlib.sha256(text.encode("utf-8", "replace")).digest()}
 
     def place(layer: Layer, a: int, b: int) -> tuple[int, int]:
         _, origin, start, end = layer
-        if layer[0] is text:
-            return a, b
-        return (start, end) if origin is None else (origin[a], max(origin[b], origin[b - 1] + 1))
+        if origin is None:
+            return start, end
+        first, last, beyond = a, b - 1, b
+        for step in origin:
+            first, last, beyond = step(first), step(last), step(beyond)
+        return first, max(beyond, last + 1)
 
     def below(layer: Layer) -> Iterator[Layer]:
         """The layers encoded in a layer, one at a time, so that only one block of a large one is held."""
-        outer, origin, _, _ = layer
-        for marker, whole, part, decode in (("%", _URL, _URL_PART, _url), (("\\", "&#"), _UNICODE, _UNICODE_PART, _code_point)):
+        outer, origin, start, end = layer
+        for marker, part, decode in (("%", _URL, _url), (("\\", "&#"), _UNICODE, _code_point)):
             if any(m in outer for m in marker):
-                for match in whole.finditer(outer):
-                    plain, inner = _substituted(match, part, decode)
-                    if plain != match[0]:
-                        if outer is not text:
-                            inner = None if origin is None else [origin[i] for i in inner]
-                        yield plain, inner, *place(layer, match.start(), match.end())
-        for match in _BASE64.finditer(outer):
+                plain, inner = _substituted(outer, part, decode)
+                if plain != outer:
+                    yield plain, None if origin is None else (inner, *origin), start, end
+        for encoded, a, b in _base64_stretches(outer):
             broken: list[bool] = []
-            for plain in _texts_of(match[0], broken):
-                yield plain, None, *place(layer, match.start(), match.end())
+            for plain in _texts_of(encoded, broken):
+                yield plain, None, *place(layer, a, b)
             damaged.extend(broken[:1])
 
-    work = [below((text, None, 0, len(text)))]
+    work = [below((text, (), 0, len(text)))]
     while work:
         layer = next(work[-1], None)
         if layer is None:

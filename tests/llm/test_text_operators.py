@@ -124,6 +124,21 @@ def test_decoded_layers_are_read_whole(pack, monkeypatch):
     assert [s for s in spans if s[0] == "assign"] == [("assign", 7, 7 + len(inner))] and unread == 0
 
 
+@pytest.mark.parametrize(
+    "secret",
+    [
+        "secret = ab%2Bcdefgh",
+        r'password": "\u0068unter2secret',
+        base64.encodebytes(b"some words " * 6 + b"password=correcthorse and more").decode().strip(),
+        base64.encodebytes(gzip.compress(bytes(range(256)) + b" password=correcthorse")).decode().strip().replace("\n", "\r\n  "),
+    ],
+)
+def test_secrets_across_spaces_and_lines(secret):
+    # Made-up credentials.
+    spans = secret_scan.find_secrets(f"é% before {secret} after")[1]
+    assert ("assign", 10, 10 + len(secret)) in spans
+
+
 def test_secret_scan_rows(docs, no_docs):
     assert secret_scan.scan_secrets(docs).count() == docs.count()
     assert secret_scan.scan_secrets(no_docs).count() == 0
