@@ -1,7 +1,7 @@
 """Near-duplicate vectors by sorted projection passes.
 
-A pass gives each vector a key of concatenated random hashes (the signs of its products
-with random directions), sorts all vectors by it and compares each with its neighbours
+A pass gives each different vector a key of concatenated random hashes (the signs of its
+products with random directions), sorts them by it and compares each with its neighbours
 in a bounded window. Close vectors share long key prefixes in some of the passes, and
 verified pairs are united across passes.
 """
@@ -169,14 +169,20 @@ def near_duplicate_vectors(
     vectors = scratch.store(
         valid_vectors(table).where("label is not null").where(F.exists("vector", lambda x: x != 0)).dropDuplicates(["vec_id"])
     )
+    # Only one of each group of equal vectors takes part in the passes, so that copies
+    # don't fill the windows; the others are linked to it.
+    same = ["label", "width", "vector"]
+    firsts = scratch.store(vectors.groupBy(*same).agg(F.min("vec_id").alias("first")))
+    copies = vectors.join(firsts, same).where("vec_id > first").select(F.col("vec_id").alias("a"), F.col("first").alias("b"))
     order = ["turn", "label", "width", "key", "vec_id"]
     pairs = (
-        vectors.mapInPandas(_keys(passes, seed), "turn int, label string, width int, key long, vec_id long, vector array<double>")
+        firsts.withColumnRenamed("first", "vec_id")
+        .mapInPandas(_keys(passes, seed), "turn int, label string, width int, key long, vec_id long, vector array<double>")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInPandas(_compare_neighbours(neighbours, min_cosine), "a long, b long")
     )
-    groups = scratch.store(connected_components(pairs, scratch))
+    groups = scratch.store(connected_components(pairs.union(copies), scratch))
     unit = vectors.mapInPandas(
         lambda batches: (b[["vec_id"]].assign(vector=[u for v in b["vector"] for u in _unit(pd.Series([v]))]) for b in batches if len(b)),
         "vec_id long, vector array<double>",

@@ -44,6 +44,22 @@ def test_embedding_links_match_all_pairs(spark):
     assert linked.any()
 
 
+def test_copies_do_not_hide_close_vectors(spark):
+    # 20 close pairs among other vectors, each vector 10 times; the window holds all different ones.
+    rng = np.random.default_rng(8)
+    unit = rng.standard_normal((200, 16))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = rng.standard_normal((20, 16))
+    aside -= np.sum(aside * unit[:20], axis=1, keepdims=True) * unit[:20]
+    close = unit[:20] + 0.33 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i + 1000 * k, v.tolist(), 1, 0) for k in range(10) for i, v in enumerate([*unit, *close])]
+    got = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), passes=1, neighbours=220).collect()
+    paired = lambda i: i % 1000 < 20 or i % 1000 >= 200
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {
+        r[0]: (19 if paired(r[0]) else 9, r[0] % 1000 % 200) for r in rows
+    }
+
+
 def test_top_k_matches_all_scores(spark):
     rows, odd = _vectors()
     rows += [(500 + i, rows[1][1], 0, 0) for i in range(8)]  # ties
