@@ -62,6 +62,11 @@ def season_date(time_stamp: Column) -> Column:
     return F.date_from_unix_date(season_epoch_day(time_stamp))
 
 
+def month_of(time_stamp: Column) -> Column:
+    """The month of an MMDD day number: the number without its last two digits."""
+    return F.floor(time_stamp / 100).cast("int")
+
+
 def utc_epoch_day(ts: Column) -> Column:
     """Days since 1970-01-01 of the UTC calendar date of a timestamp, whatever the session zone."""
     return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY))

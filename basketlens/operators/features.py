@@ -62,8 +62,24 @@ def _favourite_key(rows: F.Column, cat: F.Column) -> F.Column:
     return (rows * 2 + present).cast("decimal(38,0)") * _decimal(_ID_SPAN + 1) + tie
 
 
-def _facts(log: DataFrame, keys: Sequence[str], kinds: Sequence[int]) -> DataFrame:
-    """Rows per (key, kind, action, value); a day counts for all actions together."""
+def _kinds(features: Sequence[str]) -> list[int]:
+    """Kinds of facts that the features need; every row of the log has one fact of each."""
+    kinds = []
+    if CAT_NUM in features or CAT_MOST in features:
+        kinds.append(_CATS)
+    if ITEM_NUM in features or (COUNT in features and not kinds):
+        kinds.append(_ITEMS)
+    if ACTION_DAYS in features:
+        kinds.append(_DAYS)
+    return kinds
+
+
+def facts_of(log: DataFrame, keys: Sequence[str], features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+    """What the features need to know: rows ``n`` per key, kind, action and value.
+
+    A day counts for all actions together. Facts of different parts of a log can be merged,
+    and those of pairs also make those of users, by ``merged_facts``.
+    """
     action = F.col("action_type").cast("int")
     parts = {
         _CATS: (action, F.col("cat_id")),
@@ -72,10 +88,14 @@ def _facts(log: DataFrame, keys: Sequence[str], kinds: Sequence[int]) -> DataFra
     }
     structs = [
         F.struct(F.lit(kind).alias("kind"), parts[kind][0].alias("action"), parts[kind][1].cast("long").alias("value"))
-        for kind in kinds
+        for kind in _kinds(features)
     ]
-    facts = log.select(*keys, F.inline(F.array(*structs)))
-    return facts.groupBy(*keys, "kind", "action", "value").agg(F.count(F.lit(1)).alias("n"))
+    return merged_facts(log.select(*keys, F.inline(F.array(*structs)), F.lit(1).alias("n")), keys)
+
+
+def merged_facts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Facts of the same key, kind, action and value as one."""
+    return facts.groupBy(*keys, "kind", "action", "value").agg(F.sum("n").alias("n"))
 
 
 def key_features(log: DataFrame, keys: Sequence[str], features: Sequence[str] = ALL_FEATURES) -> DataFrame:
@@ -88,22 +108,20 @@ def key_features(log: DataFrame, keys: Sequence[str], features: Sequence[str] =
     ``ActionDays`` counts distinct non-NULL days over all rows. Names are prefixed
     with ``merchant`` for pairs and ``user`` for users.
     """
-    prefix = PREFIX[tuple(keys)]
-    kinds = []
-    if CAT_NUM in features or CAT_MOST in features:
-        kinds.append(_CATS)
-    if ITEM_NUM in features or (COUNT in features and not kinds):
-        kinds.append(_ITEMS)
-    if ACTION_DAYS in features:
-        kinds.append(_DAYS)
+    return features_of_facts(facts_of(log, keys, features), keys, features)
 
+
+def features_of_facts(facts: DataFrame, keys: Sequence[str], features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+    """The features of ``key_features`` from merged facts, made for at least the same features."""
+    prefix = PREFIX[tuple(keys)]
+    counted = _kinds(features)[0]
     columns = []
     for feature in schemas.MEASURES:
         if feature not in features:
             continue
         for name, code in schemas.ACTIONS:
             # Every row of the action has one fact of the first kind.
-            rows = f"sum(n) FILTER (WHERE kind = {kinds[0]} AND action = {code})"
+            rows = f"sum(n) FILTER (WHERE kind = {counted} AND action = {code})"
             items = f"count(value) FILTER (WHERE kind = {_ITEMS} AND action = {code})"
             cats = f"FILTER (WHERE kind = {_CATS} AND action = {code})"
             column = {
@@ -115,8 +133,7 @@ def key_features(log: DataFrame, keys: Sequence[str], features: Sequence[str] =
             columns.append(F.expr(f"{column} AS {prefix}{name}{feature}"))
     if ACTION_DAYS in features:
         columns.append(F.expr(f"count(value) FILTER (WHERE kind = {_DAYS}) AS {prefix}{ACTION_DAYS}"))
-    facts = _facts(log, keys, kinds).withColumn("weight", _favourite_key(F.col("n"), F.col("value")))
-    return facts.groupBy(*keys).agg(*columns)
+    return facts.withColumn("weight", _favourite_key(F.col("n"), F.col("value"))).groupBy(*keys).agg(*columns)
 
 
 def rows_of_pairs(log: DataFrame, pairs: DataFrame) -> DataFrame:

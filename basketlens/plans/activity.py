@@ -38,6 +38,29 @@ def merchant_daily_engagements(log: DataFrame) -> DataFrame:
     )
 
 
+def category_merchant_day_totals(log: DataFrame) -> DataFrame:
+    """Actions, purchases and buyers by category, merchant and day, with all subtotals.
+
+    ``level`` tells how many of the three columns a row is grouped by (0: the whole log), so
+    that a missing category or day, a group of its own, and an unused column stay apart.
+    Buyers are counted anew at each level. The log is first reduced to one row per group and
+    buyer; only these rows are repeated for the levels.
+    """
+    buyer = F.when(F.col("action_type") == schemas.BUY, F.col("user_id")).alias("buyer")
+    groups = log.groupBy("cat_id", "merchant_id", "time_stamp", buyer).agg(_count("actions"))
+    purchases = F.coalesce(F.sum(F.when(F.col("buyer").isNotNull(), F.col("actions"))), F.lit(0))
+    return (
+        groups.rollup("cat_id", "merchant_id", "time_stamp")
+        .agg(
+            (3 - F.bit_count(F.grouping_id())).cast("int").alias("level"),
+            F.sum("actions").alias("actions"),
+            purchases.alias("purchases"),
+            F.countDistinct("buyer").alias("buyers"),
+        )
+        .select("level", "cat_id", "merchant_id", "time_stamp", "actions", "purchases", "buyers")
+    )
+
+
 def item_action_counts(log: DataFrame) -> DataFrame:
     """Whole-season views, adds, buys and likes per item, and buys per view."""
     counts = log.groupBy("item_id").agg(
@@ -129,6 +152,10 @@ def merchant_daily_engagements_job(spark: SparkSession, data_dir: str) -> DataFr
     return merchant_daily_engagements(tables.user_log(spark, data_dir))
 
 
+def category_merchant_day_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_merchant_day_totals(tables.user_log(spark, data_dir))
+
+
 def item_action_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_action_counts(tables.user_log(spark, data_dir))
 
@@ -215,3 +242,10 @@ SELECT user_id, merchant_id,
        CAST(first_buy - first_view AS INTEGER) AS days_to_buy
 FROM f WHERE first_view IS NOT NULL AND first_buy IS NOT NULL
 """
+
+CATEGORY_MERCHANT_DAY_TOTALS_SQL = """
+SELECT CAST(CASE GROUPING(cat_id, merchant_id, time_stamp) WHEN 7 THEN 0 WHEN 3 THEN 1 WHEN 1 THEN 2 ELSE 3 END AS INTEGER) AS level,
+       cat_id, merchant_id, time_stamp, count(*) AS actions, count(*) FILTER (WHERE action_type = 2) AS purchases,
+       count(DISTINCT user_id) FILTER (WHERE action_type = 2) AS buyers
+FROM user_log GROUP BY ROLLUP (cat_id, merchant_id, time_stamp)
+"""

@@ -121,6 +121,19 @@ def feature_matrix(log: DataFrame, info: DataFrame, pairs: DataFrame) -> DataFra
     return _typed(_with_profile(_with_user_features(matrix, log), info), schemas.MATRIX_COLUMNS)
 
 
+def matrix_from_facts(facts: DataFrame, info: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The matrix from stored facts of (user, merchant) pairs instead of the log.
+
+    ``pairs`` holds distinct (user_id, merchant_id, label). Facts of users without such a
+    pair are left out before anything is grouped.
+    """
+    known = facts.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
+    of_pairs = fam.features_of_facts(known.join(pairs, fam.PAIR_KEYS, "left_semi"), fam.PAIR_KEYS)
+    of_users = fam.features_of_facts(fam.merged_facts(known, fam.USER_KEYS), fam.USER_KEYS)
+    matrix = pairs.join(of_pairs, fam.PAIR_KEYS, "left").join(of_users, "user_id", "left")
+    return _typed(_with_profile(matrix, info), schemas.MATRIX_COLUMNS)
+
+
 def feature_block(log: DataFrame, info: DataFrame | None, pairs: DataFrame, name: str) -> DataFrame:
     """One of the four feature blocks on the labelled pairs; only its own features are computed."""
     add = _with_pair_features if name.startswith("pair") else _with_user_features
@@ -157,10 +170,25 @@ def read_matrix_csv(spark: SparkSession, path: str) -> DataFrame:
     return csv_io.read_headed_csv(spark, path, schemas.MATRIX)
 
 
+def write_blocks(log: DataFrame, info: DataFrame, pairs: DataFrame, out_dir: str) -> None:
+    """Write the four blocks as CSV folders; the features of pairs and of users are each computed once."""
+    spark, spine = log.sparkSession, labelled_pairs(pairs)
+    families = {
+        "pair": _with_profile(_with_pair_features(spine, log), info),
+        "user": _with_user_features(spine, log),
+    }
+    for family, features in families.items():
+        path = f"{out_dir}/features/{family}"
+        features.write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        for name in BLOCKS:
+            if name.startswith(family):
+                write_block(_typed(stored, ["user_id", "merchant_id"] + BLOCKS[name]), f"{out_dir}/blocks/{name}")
+
+
 def matrix_via_blocks(spark: SparkSession, log: DataFrame, info: DataFrame, pairs: DataFrame, out_dir: str) -> DataFrame:
     """Write the four blocks as CSV folders, merge them back, and write the headed matrix CSV."""
-    for name in BLOCKS:
-        write_block(feature_block(log, info, pairs, name), f"{out_dir}/blocks/{name}")
+    write_blocks(log, info, pairs, out_dir)
     merged = merge_blocks({name: read_block(spark, f"{out_dir}/blocks/{name}", name) for name in BLOCKS})
     write_matrix_csv(merged, f"{out_dir}/matrix")
     return read_matrix_csv(spark, f"{out_dir}/matrix")

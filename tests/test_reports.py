@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketlens.plans import activity, demographics, popularity, quality
+from basketlens.plans import activity, cohorts, demographics, popularity, quality
 from basketlens.sources import tables
 
 from .helpers import assert_matches_sql, duck
@@ -21,6 +21,8 @@ LOG_QUERIES = [
     (quality.late_arrivals_by_day, quality.LATE_ARRIVALS_BY_DAY_SQL),
     (activity.daily_action_totals, activity.DAILY_ACTION_TOTALS_SQL),
     (activity.merchant_daily_engagements, activity.MERCHANT_DAILY_ENGAGEMENTS_SQL),
+    (activity.category_merchant_day_totals, activity.CATEGORY_MERCHANT_DAY_TOTALS_SQL),
+    (cohorts.buyer_month_cohorts, cohorts.BUYER_MONTH_COHORTS_SQL),
     (activity.item_action_counts, activity.ITEM_ACTION_COUNTS_SQL),
     (activity.merchant_action_counts, activity.MERCHANT_ACTION_COUNTS_SQL),
 ]
