@@ -7,7 +7,6 @@ languages are added one by one as long as the penalised likelihood (BIC) improve
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 2000
 _SIZES = (1, 2, 3)
 _BUCKET_BITS = 16
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -115,7 +113,7 @@ def language_shares(text: str | None, model: LanguageModel) -> dict[str, float]:
     logarithm of the number of n-grams. The likelihood is concave in the shares, so its
     slope bounds what a language can add; most texts need no second fit.
     """
-    if not text or not model.languages or not _LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return {}
     counts = np.bincount(_grams(text), minlength=1 << _BUCKET_BITS)
     buckets = np.flatnonzero(counts)

@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from basketlens.llm.storage import Scratch, documents
 
@@ -42,11 +43,31 @@ def load_encoding(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)})
 
 
+class TextEncoder:
+    """Token ids of whole texts, from a rank file and, for a few texts, the tokenizer file beside it.
+
+    The rank file's library is faster but gives up on very long runs of white space.
+    """
+
+    def __init__(self, rank_file: str) -> None:
+        self._encoding = load_encoding(rank_file)
+        self._tokenizer_file = os.path.splitext(rank_file)[0] + ".json"
+        self._tokenizer: Tokenizer | None = None
+
+    def ids(self, text: str) -> list[int]:
+        try:
+            return self._encoding.encode(text, allowed_special="all")
+        except ValueError:
+            if self._tokenizer is None:
+                self._tokenizer = Tokenizer.from_file(self._tokenizer_file)
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _tokenize(rank_file: str, window: int, end_id: int):
     """Documents to pieces of at most one window, numbered within the task."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(rank_file)
+        encoder = TextEncoder(rank_file)
         cell, at = TaskContext.get().partitionId(), 0
         in_bin: dict[int, int] = defaultdict(int)
         for batch in batches:
@@ -54,7 +75,7 @@ def _tokenize(rank_file: str, window: int, end_id: int):
                 part = batch.iloc[first : first + _BATCH]
                 rows = []
                 for doc_id, text in zip(part["doc_id"].astype("Int64"), part["text"]):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], dtype="<u4").tobytes()
+                    ids = np.array([*encoder.ids(text or ""), end_id], dtype="<u4").tobytes()
                     total = len(ids) // 4
                     for start in range(0, total, window):
                         piece = ids[4 * start : 4 * (start + window)]

@@ -44,8 +44,14 @@ BLOCK_BYTES = 1 << 22
 _GAP = re.compile(rb"""(?s:.*)(?:[^\0A-Za-z0-9+/_.=:\-"'\x20\r\n\t%\\{}&#;]|\0(?=\0))""")
 _UTF16 = re.compile(rb"(?:[\t\n\r\x20-~]\0){8,}")
 
-_URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+# An escape whose own lead is escaped, any number of times, is decoded to its end at once:
+# layer by layer, the time would grow with the square of its length.
+_URL = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+_NESTED_URL = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
+_UNICODE = re.compile(
+    r"\\(?:u005[cC]|x5[cC])*(?:u\{([0-9A-Fa-f]{1,6})\}|u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))"
+    r"|&(?:#38;|#x26;)*(?:#x([0-9A-Fa-f]{1,6});|#([0-9]{1,7});)"
+)
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2}|={1,2})")
 
@@ -102,7 +108,7 @@ def _base64_stretches(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _url(found: re.Match) -> str:
-    return unquote_to_bytes(found[0]).decode("utf-8", "replace")
+    return unquote_to_bytes(_NESTED_URL.sub("%", found[0])).decode("utf-8", "replace")
 
 
 def _code_point(found: re.Match) -> str:

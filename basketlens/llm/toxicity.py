@@ -4,13 +4,14 @@ Texts are folded first: look-alike letters of other alphabets become Latin ones,
 digits or signs inside a word become the letters they stand for. A text with accents is
 also read without them. An Aho-Corasick automaton then finds all lexicon entries (words and word beginnings) in
 one pass. Phrases that occur in harmless texts are exceptions and cancel the match
-inside them. The summed weights are divided by the text's length.
+inside them. The summed weights are divided by the square root of the number of words.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -107,10 +108,15 @@ def density(folded: str, automaton: ahocorasick.Automaton) -> float:
             excepted.append((start, end))
         else:
             heaviest[start] = max(weight, heaviest.get(start, 0.0))
-    for start, end in excepted:
-        for at in [a for a in heaviest if start <= a < end]:
-            del heaviest[at]
-    return sum(heaviest.values()) / max(1, folded.count(" ") - 1) ** 0.5
+    excepted.sort()
+    total, reach, phrases = 0.0, -1, iter(excepted)
+    phrase = next(phrases, None)
+    for start in sorted(heaviest):
+        while phrase and phrase[0] <= start:
+            reach, phrase = max(reach, phrase[1]), next(phrases, None)
+        if start >= reach:
+            total += heaviest[start]
+    return total / max(1, folded.count(" ") - 1) ** 0.5
 
 
 def _terms(folded: str) -> set[str]:
@@ -151,14 +157,17 @@ def _around(lexicon: dict[str, float]):
     return run
 
 
-def learn_toxicity(docs: DataFrame, known: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, known: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS, max_entries: int = MAX_ENTRIES
+) -> ToxicityModel:
     """Learn the lexicon, its exceptions and the score curve.
 
     ``docs`` has doc_id and text, ``known`` has doc_id and toxic (0 or 1; null is left
     out). Uses ``sample_per_class`` documents of each label at most, chosen by a hash of
-    doc_id; a text that occurs several times counts once. A term enters the lexicon when
+    doc_id; a text that occurs several times counts once, as toxic if any of its rows is. A term enters the lexicon when
     its share of toxic documents cannot be chance among all terms (log-likelihood ratio
-    above the logarithm of their number); ``MAX_ENTRIES`` bounds the lexicon. A phrase
+    above the logarithm of their number). ``max_entries`` bounds both the lexicon and the
+    exceptions to the clearest ones; a warning says when it is reached. A phrase
     around an entry is an exception when it marks harmless texts at least twice and more
     often than toxic ones. Without documents of both labels every text scores low.
     """
@@ -169,7 +178,7 @@ def learn_toxicity(docs: DataFrame, known: DataFrame, sample_per_class: int = SA
     chosen = known.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 32) < limit)
     texts = docs.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     # The sample's size is bounded above, so its ids can go to every task.
-    sample = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]).select("text", "toxic").persist()
+    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")).persist()
     try:
         totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
         terms = sample.mapInPandas(_count_terms, "term string, toxic int, n long").groupBy("term").agg(
@@ -189,7 +198,7 @@ def learn_toxicity(docs: DataFrame, known: DataFrame, sample_per_class: int = SA
             terms.select("term", "bad", "good", purity.alias("purity"), ratio.alias("ratio"), weight.alias("weight"))
             .where((F.col("purity") > (1 + base) / 2) & (F.col("ratio") > float(np.log(max(many, 2)))))
             .orderBy(F.desc("ratio"), "term")
-            .limit(MAX_ENTRIES)
+            .limit(max_entries)
             .collect()
         )
         # A word beginning that marks the same documents as a longer entry says nothing new.
@@ -200,7 +209,9 @@ def learn_toxicity(docs: DataFrame, known: DataFrame, sample_per_class: int = SA
         if lexicon:
             phrases = sample.mapInPandas(_around(lexicon), "phrase string, toxic int").groupBy("phrase")
             kept = phrases.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).where("n - bad >= 2 and n > 2 * bad")
-            exceptions = tuple(r["phrase"] for r in kept.orderBy(F.desc("n"), "phrase").limit(MAX_ENTRIES).collect())
+            exceptions = tuple(r["phrase"] for r in kept.orderBy(F.desc("n"), "phrase").limit(max_entries).collect())
+        if max_entries in (len(chosen), len(exceptions)):
+            warnings.warn(f"only the {max_entries} clearest lexicon entries or exceptions are used")
         slope, offset = _fit_curve(sample, ToxicityModel(lexicon, exceptions, 1.0, 0.0), sizes)
         return ToxicityModel(lexicon, exceptions, slope, offset)
     finally:

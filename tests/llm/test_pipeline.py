@@ -43,6 +43,12 @@ def test_stages_hand_on_clean_documents(spark):
     assert set(ids["mixing sources to target weights"]) <= {*range(27), 32}
 
 
+def test_keeps_clean_documents_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None, None, 1), (2, "12 ½", None, None, 1), (3, None, None, None, 1)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [r["doc_id"] for r in kept.collect()] == [1] and kept.columns == docs.columns
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_run_packs_what_is_left(spark, tmp_path, empty):
     docs, _ = _documents(spark)

@@ -139,6 +139,19 @@ def test_secrets_across_spaces_and_lines(secret):
     assert ("assign", 10, 10 + len(secret)) in spans
 
 
+@pytest.mark.parametrize(
+    "secret",
+    [
+        "secret=%" + "25" * 50000 + "61bcdefgh",
+        "secret=\\" + "u005c" * 30000 + "u0061bcdefgh",
+        "secret=&" + "#38;" * 30000 + "#97;bcdefgh",
+    ],
+)
+def test_escapes_nested_very_often(secret):
+    # A made-up credential.
+    assert ("assign", 0, len(secret)) in secret_scan.find_secrets(secret)[1]
+
+
 def test_secret_scan_rows(docs, no_docs):
     assert secret_scan.scan_secrets(docs).count() == docs.count()
     assert secret_scan.scan_secrets(no_docs).count() == 0
@@ -190,7 +203,7 @@ def test_mixed_text_gets_both_languages(spark):
     model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     shares = language_id.language_shares("abba cada bacca " * 30 + "sotto puru tussu " * 10, model)
     assert set(shares) == {"x", "y"} and 0.6 < shares["y"] < 0.9
-    odd = spark.createDataFrame([(1, None), (2, "12 ?"), (3, "abba")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, "12 ? ½ ²³"), (3, "abba")], "doc_id long, text string")
     got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language_id.identify_languages(odd, model).collect()}
     assert got[1] == got[2] == ("und", 0.0) and got[3][0] == "y"
 
@@ -208,6 +221,13 @@ def test_toxicity_learns_and_sees_through_disguise(spark, no_docs):
     assert toxicity.learn_toxicity(no_docs, table.select("doc_id", "toxic").limit(0)).lexicon == {}
 
 
+def test_density_of_very_many_matches_and_exceptions():
+    # Made-up entries; every second match stands in an exception phrase.
+    model = toxicity.ToxicityModel({" bad ": 1.0, " ba": 0.5}, (" not bad ",), 1.0, 0.0)
+    folded = toxicity.fold("so bad not bad " * 250_000)
+    assert toxicity.density(folded, model.automaton()) == 250_000 / 1000
+
+
 def test_mix_meets_every_target(docs, no_docs):
     rows = source_mix.mix_sources(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r["taken"] <= 2 * r["size"] for r in rows)
@@ -269,3 +289,23 @@ def test_packing_round_trip(docs, no_docs):
             end += length
         assert end <= 256
     assert packing.pack_documents(no_docs, ranks).count() == 0
+
+
+def test_packs_a_text_that_one_tokenizer_refuses(spark):
+    text = "a" + " " * 1_100_000 + "b é"
+    rows = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), packing.default_ranks()).collect()
+    ids = np.frombuffer(b"".join(r["ids"] for r in sorted(rows, key=lambda r: r["start"])), "<u4").tolist()
+    assert ids[-1] == packing.END_ID
+    assert packing.load_encoding(packing.default_ranks()).decode(ids[:-1]) == text
+
+
+def test_both_tokenizers_agree():
+    from tokenizers import Tokenizer
+
+    ranks = packing.default_ranks()
+    encoder, other = packing.TextEncoder(ranks), Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json")
+    rng = np.random.default_rng(5)
+    signs = list("ab é1½²\n\t\u00a0\u3000'sЖ中😀") + ["<|endoftext|>", "'ll", "  "]
+    for _ in range(500):
+        text = "".join(rng.choice(signs, 30))
+        assert encoder.ids(text) == other.encode(text, add_special_tokens=False).ids
