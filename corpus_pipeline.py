@@ -30,8 +30,14 @@ def _together(found: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which a language is found; those without text or letters go."""
-    found = identify_languages(_apart(docs), learn_languages(docs))
+    """Documents in which a language is found; those without text or letters go.
+
+    If no document says its language, none can be told from another, and only these go.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(_apart(docs), model)
     return _together(found.where(F.col("lang_pred") != UNKNOWN), docs.columns)
 
 
