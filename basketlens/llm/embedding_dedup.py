@@ -3,11 +3,13 @@
 A pass gives each different vector a key of concatenated random hashes (the signs of its
 products with random directions), sorts them by it and compares each with its neighbours
 in a bounded window. Close vectors share long key prefixes in some of the passes, and
-verified pairs are united across passes.
+verified pairs are united across passes. How many passes that takes depends on how crowded
+the vectors are, so passes are added until new ones find hardly any pair that is not known.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +22,9 @@ from basketlens.llm.storage import Scratch, embeddings
 from basketlens.llm.vectors import valid_vectors
 
 MIN_COSINE = 0.93
+#: Share of the pairs closest to the threshold that the passes must find, by estimate.
+RECALL = 0.98
+#: Passes that are made at once, between two estimates.
 PASSES = 24
 NEIGHBOURS = 24
 _HASHES = 62
@@ -49,7 +54,7 @@ def _keys(passes: int, seed: int):
 
 
 def _compare_neighbours(neighbours: int, min_cosine: float):
-    """Link each vector to the nearest earlier one in its window that is close enough."""
+    """Link each vector to the earlier ones in its window that are close enough."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -62,13 +67,15 @@ def _compare_neighbours(neighbours: int, min_cosine: float):
             groups = rows.groupby(["turn", "label", "width"], sort=False).indices
             for at in groups.values():
                 unit, ids = np.stack(rows["vector"].to_numpy()[at]), rows["vec_id"].to_numpy()[at]
-                found = []
+                found, cosines = [], []
                 for step in range(1, min(neighbours, len(at) - 1) + 1):
-                    close = np.einsum("ij,ij->i", unit[step:], unit[:-step]) >= min_cosine
-                    later = np.flatnonzero(close & (at[step:] >= fresh)) + step
+                    cosine = np.einsum("ij,ij->i", unit[step:], unit[:-step])
+                    later = np.flatnonzero((cosine >= min_cosine) & (at[step:] >= fresh)) + step
                     found.append(np.stack((ids[later], ids[later - step]), axis=1))
+                    cosines.append(cosine[later - step])
                 if found:
-                    yield pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
+                    pairs = pd.DataFrame(np.sort(np.concatenate(found), axis=1), columns=["a", "b"])
+                    yield pairs.assign(cosine=np.concatenate(cosines)).drop_duplicates(["a", "b"])
 
     return run
 
@@ -153,8 +160,47 @@ def _count_links(members: DataFrame, min_cosine: float, scratch: Scratch) -> Dat
     return known.union(compared).groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
+def _close_pairs(
+    vectors: DataFrame, min_cosine: float, passes: int, neighbours: int, seed: int, recall: float, scratch: Scratch
+) -> DataFrame:
+    """Pairs (a, b) of close vectors, from as many rounds of passes as ``recall`` takes.
+
+    The pairs of a round that no earlier round found tell which share of all pairs the
+    earlier ones missed. Only pairs near the threshold are counted, as these are the
+    hardest to find.
+    """
+    order = ["turn", "label", "width", "key", "vec_id"]
+    hard = min_cosine + 0.3 * (1 - min_cosine)
+    known = None
+    for turn in itertools.count(1):
+        pairs = scratch.store(
+            vectors.mapInPandas(
+                _keys(passes, seed + turn), "turn int, label string, width int, key long, vec_id long, vector array<double>"
+            )
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .mapInPandas(_compare_neighbours(neighbours, min_cosine), "a long, b long, cosine double")
+            .groupBy("a", "b")
+            .agg(F.min("cosine").alias("cosine"))
+        )
+        if known is None:
+            known = pairs
+            continue
+        found = pairs.where(F.col("cosine") < hard)
+        total, new = found.count(), found.join(known, ["a", "b"], "left_anti").count()
+        known = scratch.store(known.union(pairs).groupBy("a", "b").agg(F.min("cosine").alias("cosine")))
+        # All rounds miss alike: what is left after one more follows from what was left before it.
+        if not new or (new / total) ** (turn / (turn - 1)) <= 1 - recall:
+            return known.select("a", "b")
+
+
 def near_duplicate_vectors(
-    table: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, neighbours: int = NEIGHBOURS, seed: int = 5
+    table: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    passes: int = PASSES,
+    neighbours: int = NEIGHBOURS,
+    seed: int = 5,
+    recall: float = RECALL,
 ) -> DataFrame:
     """Group vectors of equal label whose cosine is at least ``min_cosine``.
 
@@ -162,26 +208,25 @@ def near_duplicate_vectors(
     component_id (smallest vec_id reachable by links, its own included) and kept (true for
     that vector). Vectors that are null, empty or zero, hold null or non-finite numbers, or
     have a null label or id link with nothing, nor do vectors of different lengths.
-    More passes or neighbours find more of the pairs close to the threshold; below it
-    nothing is linked. Rows that repeat a vec_id count as one vector.
+    Passes are added until they find the share ``recall`` of the pairs close to the
+    threshold; below it nothing is linked. Rows that repeat a vec_id count as one vector, the
+    smallest of them.
     """
     scratch = Scratch(table.sparkSession, "vectors")
     vectors = scratch.store(
-        valid_vectors(table).where("label is not null").where(F.exists("vector", lambda x: x != 0)).dropDuplicates(["vec_id"])
+        valid_vectors(table)
+        .where("label is not null")
+        .where(F.exists("vector", lambda x: x != 0))
+        .groupBy("vec_id")
+        .agg(F.min(F.struct("label", "width", "vector")).alias("row"))
+        .select("vec_id", "row.*")
     )
     # Only one of each group of equal vectors takes part in the passes, so that copies
     # don't fill the windows; the others are linked to it.
     same = ["label", "width", "vector"]
     firsts = scratch.store(vectors.groupBy(*same).agg(F.min("vec_id").alias("first")))
     copies = vectors.join(firsts, same).where("vec_id > first").select(F.col("vec_id").alias("a"), F.col("first").alias("b"))
-    order = ["turn", "label", "width", "key", "vec_id"]
-    pairs = (
-        firsts.withColumnRenamed("first", "vec_id")
-        .mapInPandas(_keys(passes, seed), "turn int, label string, width int, key long, vec_id long, vector array<double>")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInPandas(_compare_neighbours(neighbours, min_cosine), "a long, b long")
-    )
+    pairs = _close_pairs(firsts.withColumnRenamed("first", "vec_id"), min_cosine, passes, neighbours, seed, recall, scratch)
     groups = scratch.store(connected_components(pairs.union(copies), scratch))
     unit = vectors.mapInPandas(
         lambda batches: (b[["vec_id"]].assign(vector=[u for v in b["vector"] for u in _unit(pd.Series([v]))]) for b in batches if len(b)),

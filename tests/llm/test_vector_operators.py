@@ -1,6 +1,7 @@
 """Operators on vectors, against all pairs of small made-up vectors."""
 
 import numpy as np
+import pytest
 
 from basketlens.llm import embedding_dedup, topk_search
 from basketlens.llm.components import connected_components
@@ -44,6 +45,27 @@ def test_embedding_links_match_all_pairs(spark):
     assert linked.any()
 
 
+@pytest.mark.parametrize("crowding", [0.0, 2.0])
+def test_recall_on_spread_and_crowded_vectors(spark, crowding):
+    # 150 pairs with cosine 0.935 among 8,000 vectors that are spread evenly or lie in a narrow cone.
+    rng = np.random.default_rng(9)
+    unit = rng.standard_normal((8000, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    unit[:, 0] += crowding
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = rng.standard_normal((150, 32))
+    aside -= np.sum(aside * unit[:150], axis=1, keepdims=True) * unit[:150]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    every = np.concatenate((unit, 0.935 * unit[:150] + (1 - 0.935**2) ** 0.5 * aside))
+    cosine = every @ every.T
+    np.fill_diagonal(cosine, 0)
+    want = (cosine >= 0.93).sum(axis=1)
+    table = spark.createDataFrame([(i, v.tolist(), 1, 0) for i, v in enumerate(every)], SCHEMA.replace("float", "double"))
+    got = {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicate_vectors(table.repartition(8)).collect()}
+    assert all(got[i] <= n for i, n in enumerate(want))
+    assert sum(got.values()) >= 0.95 * want.sum() and want.sum() >= 300
+
+
 def test_copies_do_not_hide_close_vectors(spark):
     # 20 close pairs among other vectors, each vector 10 times; the window holds all different ones.
     rng = np.random.default_rng(8)
