@@ -1,9 +1,10 @@
 """Mix sources to target weights by Pareto order sampling.
 
-A source's target over its size says how often each of its documents is wanted. The
-whole part of that is certain copies; the rest is the chance of one more. The chance is
-settled by order sampling: documents are ranked by their random odds over their inclusion
-odds, and taken in this order until the source's words are complete.
+A source's target over its size says how often its documents are wanted on average; long
+documents are wanted more often than very short ones. The whole part of what a document is
+wanted is certain copies, the rest is its chance of one more. The chances are settled by
+order sampling: documents are ranked by their random odds over their inclusion odds, and
+taken in this order until the source's words are complete.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ WEIGHTS = (5, 2, 1)
 SHARE_OF_ALL = 1.5
 MOST_COPIES = 2
 SEED = 17
+#: Documents of fewer words are wanted less often, in proportion, but a tenth as often at least.
+FULL_WORDS = 200
+_LEVELS = 10
 _CELLS = 1024
 
 
@@ -50,57 +54,45 @@ def source_targets(
     return fits.select("source", "source_size", F.least("most", F.coalesce(F.col("weight") * first, "most")).alias("target"))
 
 
-def _measured(docs: DataFrame, seed: int) -> DataFrame:
-    """The rows with their words (size) and their random number, between 0 and 1."""
-    drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), F.col("text").cast("string")), 11) + 0.5) / float(1 << 53)
-    return docs.withColumns({"size": word_count(), "random": drawn})
+def _measured(docs: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    """Store the rows with their words (size), their random number between 0 and 1, and how much they are wanted (level).
+
+    The random number depends on the seed, doc_id and text alone. Rows that repeat both are
+    told apart by their place, so that they are not all drawn together.
+    """
+    number = lambda *of: (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *of), 11) + 0.5) / float(1 << 53)
+    level = F.ceil(F.least(F.col("size"), F.lit(FULL_WORDS)) * _LEVELS / FULL_WORDS)
+    rows = scratch.store(
+        docs.withColumns({"size": word_count(), "random": number(F.col("doc_id").cast("long"), F.col("text").cast("string"))})
+        .withColumns({"level": F.greatest(level, F.lit(1)).cast("int"), "place": F.monotonically_increasing_id()})
+    )
+    repeated = rows.groupBy(F.col("random").alias("_random")).count().where("count > 1")
+    if repeated.isEmpty():
+        return rows.drop("place")
+    marked = rows.join(repeated, F.col("random") == F.col("_random"), "left")
+    apart = F.when(F.col("count").isNull(), F.col("random")).otherwise(number("random", "place"))
+    return marked.withColumn("random", apart).drop("_random", "count", "place")
 
 
-def _plan(rows: DataFrame, weights: tuple[int, ...], share: float, most_copies: float, scratch: Scratch) -> DataFrame:
-    """One row per source: source_size, target, certain copies, and where the draw ends.
+def _wanted_copies(rows: DataFrame, targets: DataFrame, most_copies: float) -> DataFrame:
+    """Certain copies and the chance of one more, for each source and level.
 
-    The draw takes all documents whose odds ratio is below ``last``, and ``last_words``
-    words of the one that has it. Only the thousandth part of a source in which that
-    happens is sorted.
+    Levels are wanted in proportion, up to ``most_copies``; what a level can't take goes to
+    the lower ones, so that the expected words meet the target. A source has ten rows at most.
     """
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    wanted = F.col("target") / F.greatest("source_size", F.lit(1))
-    targets = scratch.store(
-        source_targets(sizes, weights, share, most_copies)
-        .withColumn("copies", F.floor(wanted + 1e-12))
-        .withColumn("chance", F.greatest(F.lit(0.0), wanted - F.col("copies")))
-        .withColumn("missing", F.floor(F.col("target") + 1e-6).cast("long") - F.col("copies") * F.col("source_size"))
+    sizes = rows.groupBy(F.col("source").alias("_source"), F.col("level").alias("_level")).agg(F.sum("size").alias("words"))
+    down = Window.partitionBy("_source").orderBy(F.desc("_level"))
+    full_before = F.coalesce(F.sum("words").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * F.lit(float(most_copies))
+    left = F.sum(F.col("words") * F.col("_level")).over(down.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    joined = sizes.join(targets, F.col("_source").eqNullSafe(F.col("source"))).withColumn(
+        "factor", (F.col("target") - full_before) / F.greatest(left, F.lit(1))
     )
-    # Documents of a source share one chance, so cells of the random number keep the order.
-    cell = F.floor(F.col("random") * _CELLS).alias("cell")
-    cells = rows.groupBy("source", cell).agg(F.sum("size").alias("n"))
-    up_to = Window.partitionBy("source").orderBy("cell")
-    ends = cells.select(F.col("source").alias("_source"), F.col("cell").alias("_cell"), "n", F.sum("n").over(up_to).alias("through"))
-    crossed = targets.join(ends, F.col("source").eqNullSafe(F.col("_source"))).where(
-        (F.col("through") > F.col("missing")) & (F.col("through") - F.col("n") <= F.col("missing"))
-    )
-    crossed = scratch.store(crossed.select("_source", "_cell", "chance", (F.col("missing") - F.col("through") + F.col("n")).alias("left")))
-    order = Window.partitionBy("source").orderBy("odds_ratio").rowsBetween(Window.unboundedPreceding, -1)
-    last = (
-        rows.select("source", "size", "random", cell)
-        .join(crossed, F.col("source").eqNullSafe(F.col("_source")) & (F.col("cell") == F.col("_cell")))
-        .withColumn("odds_ratio", _odds_ratio())
-        .withColumn("before", F.coalesce(F.sum("size").over(order), F.lit(0)))
-        .where((F.col("before") <= F.col("left")) & (F.col("before") + F.col("size") > F.col("left")))
-        .groupBy(F.col("source").alias("_source"))
-        .agg(F.min("odds_ratio").alias("last"), F.min(F.col("left") - F.col("before")).alias("last_words"))
-    )
-    everything = F.col("missing") >= F.col("source_size")
-    return scratch.store(
-        targets.join(last, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-            F.col("source").alias("_source"),
-            "source_size",
-            "target",
-            "copies",
-            "chance",
-            F.coalesce("last", F.when(everything, float("inf")).otherwise(-1.0)).alias("last"),
-            F.coalesce("last_words", F.lit(0)).alias("last_words"),
-        )
+    fits = F.when(F.col("_level") * F.col("factor") <= most_copies, F.col("factor"))
+    first = F.first(fits, ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    wanted = F.least(F.lit(float(most_copies)), F.coalesce(F.col("_level") * first, F.lit(float(most_copies))))
+    copies = F.floor(wanted + 1e-12)
+    return joined.select(
+        "_source", "_level", "words", "source_size", "target", copies.alias("copies"), F.greatest(wanted - copies, F.lit(0.0)).alias("chance")
     )
 
 
@@ -110,13 +102,52 @@ def _odds_ratio() -> F.Column:
     return F.when(chance > 0, random / (1 - random) * (1 - chance) / chance).otherwise(float("inf"))
 
 
-def _with_taken(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    ratio = _odds_ratio()
-    drawn = F.when(ratio < F.col("last"), F.col("size")).when(ratio == F.col("last"), F.least("size", "last_words")).otherwise(0)
-    # One row per source; adaptive execution broadcasts it when it is small.
-    joined = rows.join(plan, F.col("source").cast("string").eqNullSafe(F.col("_source")))
-    return joined.withColumn("taken", (F.col("copies") * F.col("size") + drawn).cast("long")).drop(
-        "_source", "copies", "chance", "last", "last_words", "random"
+def _drawn(
+    rows: DataFrame, weights: tuple[int, ...], share: float, most_copies: float, scratch: Scratch
+) -> DataFrame:
+    """Add source_size, target and taken to the rows of ``_measured``.
+
+    Documents are drawn in the order of their odds ratio as long as the source's words are
+    not complete. The last place goes to the document that completes them best, or to none.
+    Only the thousandth part of a source in which the draw ends is sorted.
+    """
+    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies)
+    wanted = scratch.store(_wanted_copies(rows, targets, most_copies))
+    # Ten rows per source; adaptive execution broadcasts them when they are small.
+    ranked = rows.join(wanted.drop("words"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("level") == F.col("_level")))
+    ranked = ranked.withColumn("odds_ratio", _odds_ratio()).drop("_source", "_level")
+    small = ranked.select("source", "size", "random", "copies", "odds_ratio")
+
+    cell = F.floor(F.col("odds_ratio") / (1 + F.col("odds_ratio")) * _CELLS)
+    able = small.where(F.col("odds_ratio") < float("inf")).withColumn("cell", cell)
+    through = F.sum("n").over(Window.partitionBy("_source").orderBy("_cell"))
+    cells = able.groupBy(F.col("source").alias("_source"), F.col("cell").alias("_cell")).agg(F.sum("size").alias("n"))
+    missing = wanted.groupBy("_source").agg(F.sum(F.col("words") * F.col("chance")).alias("missing")).withColumnRenamed("_source", "source")
+    ends = cells.withColumn("through", through).join(missing, F.col("_source").eqNullSafe(F.col("source"))).drop("source")
+    crossed = ends.where((F.col("through") > F.col("missing")) & (F.col("through") - F.col("n") <= F.col("missing")))
+    crossed = scratch.store(crossed.select("_source", "_cell", (F.col("missing") - F.col("through") + F.col("n")).alias("left")))
+    order = Window.partitionBy("source").orderBy("odds_ratio", "random").rowsBetween(Window.unboundedPreceding, -1)
+    last = scratch.store(
+        able.join(crossed, F.col("source").eqNullSafe(F.col("_source")) & (F.col("cell") == F.col("_cell")))
+        .withColumn("before", F.coalesce(F.sum("size").over(order), F.lit(0)))
+        .where((F.col("before") <= F.col("left")) & (F.col("before") + F.col("size") > F.col("left")))
+        .groupBy(F.col("source").alias("_source"))
+        .agg(F.min("odds_ratio").alias("last"), F.min(F.col("left") - F.col("before")).alias("gap"))
+    )
+    misses = F.abs(F.col("size") - F.col("gap"))
+    completing = (
+        small.join(last, F.col("source").eqNullSafe(F.col("_source")))
+        .where((F.col("odds_ratio") >= F.col("last")) & (F.col("copies") + 1 <= most_copies) & (misses < F.col("gap")))
+        .groupBy("_source")
+        .agg(F.min(F.struct(misses, "odds_ratio", "random")).getField("random").alias("completing"))
+    )
+    ending = last.join(completing.withColumnRenamed("_source", "source"), F.col("_source").eqNullSafe(F.col("source")), "left").drop("source")
+    # A source whose draw has no end takes every document that has a chance.
+    drawn = (F.col("odds_ratio") < F.coalesce("last", F.lit(float("inf")))) | F.coalesce(F.col("random") == F.col("completing"), F.lit(False))
+    return (
+        ranked.join(scratch.store(ending), F.col("source").eqNullSafe(F.col("_source")), "left")
+        .withColumn("taken", (F.col("size") * (F.col("copies") + drawn.cast("int"))).cast("long"))
+        .drop("_source", "last", "gap", "completing", "copies", "odds_ratio", "random", "level")
     )
 
 
@@ -124,46 +155,36 @@ def mix_sources(
     docs: DataFrame,
     weights: tuple[int, ...] = WEIGHTS,
     share: float = SHARE_OF_ALL,
-    most_copies: float = MOST_COPIES,
+    most_copies: int = MOST_COPIES,
     seed: int = SEED,
 ) -> DataFrame:
     """How many words of every document the mix takes, repeats counted.
 
     Returns one row per input row: doc_id, source, size (words), source_size, target (both
-    of its source) and taken (long). taken is the size times the certain copies, plus once
-    more the size if the document is drawn; the last document drawn from a source gives
-    only the words that are still missing, so each source meets its target to a word. No
-    document gives more than ``most_copies`` times its size. The draw depends on the seed,
-    doc_id and text alone, so reruns agree; rows that repeat both are drawn alike. A null
-    source is a source of its own, after all others. Documents without words give none.
+    of its source), chance (of one more than the certain copies) and taken (long): the size
+    times the certain copies, plus once more the size if the document is drawn. Documents
+    are taken whole, so a source misses its target by what no document of it can complete.
+    No document gives more than ``most_copies`` times its size. Reruns agree. A null source
+    is a source of its own, after all others. Documents without words give none.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
-    rows = scratch.store(_measured(rows, seed).drop("text"))
-    return _with_taken(rows, _plan(rows, weights, share, most_copies, scratch))
+    return _drawn(_measured(rows, seed, scratch).drop("text"), weights, share, most_copies, scratch)
 
 
 def mixed_texts(
     docs: DataFrame,
     weights: tuple[int, ...] = WEIGHTS,
     share: float = SHARE_OF_ALL,
-    most_copies: float = MOST_COPIES,
+    most_copies: int = MOST_COPIES,
     seed: int = SEED,
 ) -> DataFrame:
-    """The mix itself: each document as often as ``mix_sources`` takes it, with all columns.
-
-    A document of which only some words are taken is cut after them.
-    """
+    """The mix itself: each document as often as ``mix_sources`` takes it, with all columns."""
     scratch = Scratch(docs.sparkSession, "mix")
-    columns = docs.columns
-    texts = docs.select(F.struct(*columns).alias("_row"), "doc_id", "source", "text")
-    rows = scratch.store(_measured(docs.select("doc_id", F.col("source").cast("string").alias("source"), "text"), seed).select("source", "size", "random"))
-    taken = _with_taken(_measured(texts, seed), _plan(rows, weights, share, most_copies, scratch)).where("taken > 0")
-    words = F.split("text", "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])")
-    rest = F.col("taken") % F.col("size")
-    part = F.when(rest > 0, F.array(F.array_join(F.slice(words, F.lit(1), rest.cast("int")), ""))).otherwise(F.array().cast("array<string>"))
-    copies = F.concat(F.array_repeat(F.col("text"), F.floor(F.col("taken") / F.col("size")).cast("int")), part)
-    return taken.select("_row", F.explode(copies).alias("text")).select(*[F.col("text") if c == "text" else F.col(f"_row.`{c}`") for c in columns])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", F.col("source").cast("string").alias("source"), "text")
+    taken = _drawn(_measured(rows, seed, scratch).drop("text"), weights, share, most_copies, scratch).where("taken > 0")
+    copies = F.explode(F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int")))
+    return taken.select("_row", copies.alias("copy")).select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

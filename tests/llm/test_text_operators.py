@@ -230,7 +230,8 @@ def test_density_of_very_many_matches_and_exceptions():
 
 def test_mix_meets_every_target(docs, no_docs):
     rows = source_mix.mix_sources(docs).collect()
-    assert len(rows) == docs.count() and all(0 <= r["taken"] <= 2 * r["size"] for r in rows)
+    assert len(rows) == docs.count() and all(r["taken"] in (0, r["size"], 2 * r["size"]) for r in rows)
+    assert sorted(rows, key=str) == sorted(source_mix.mix_sources(docs).collect(), key=str)
     total = sum(r["size"] for r in rows)
     by_source = {}
     for r in rows:
@@ -238,13 +239,35 @@ def test_mix_meets_every_target(docs, no_docs):
     assert abs(sum(g[0]["target"] for g in by_source.values()) - 1.5 * total) < 1
     for group in by_source.values():
         assert group[0]["target"] <= 2 * sum(r["size"] for r in group) + 1e-6
-        assert abs(sum(r["taken"] for r in group) - group[0]["target"]) <= 1
+        missed = abs(sum(r["taken"] for r in group) - group[0]["target"])
+        assert missed <= max(r["size"] for r in group) / 2
     texts = source_mix.mixed_texts(docs)
     assert texts.columns == docs.columns
     assert texts.select(F.sum(source_mix.word_count())).first()[0] == sum(r["taken"] for r in rows)
     assert source_mix.mix_sources(no_docs).count() == 0
 
 
+def test_documents_are_drawn_as_often_as_their_chance_says(spark):
+    # Made-up texts of 40, 100 and 300 words in one source, and a small one beside it.
+    sizes = [(40, 100, 300)[i % 3] for i in range(3000)]
+    rows = [(i, "w " * n, "a") for i, n in enumerate(sizes)] + [(9999, "w " * 200000, "b")]
+    found = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.6).where("source = 'a'").collect()
+    for size in (40, 100, 300):
+        alike = [r for r in found if r["size"] == size]
+        certain = min(r["taken"] for r in alike)
+        drawn = sum(r["taken"] > certain for r in alike) / len(alike)
+        assert 0.1 < drawn < 0.9 and abs(drawn - alike[0]["chance"]) < 0.05
+    by_size = {size: sum(r["taken"] for r in found if r["size"] == size) / size for size in (40, 100, 300)}
+    assert by_size[40] < by_size[100] < by_size[300]
+
+
+def test_one_repeated_row_meets_its_target(spark):
+    rows = [(1, "five words in this text", "a")] * 2000 + [(2, "w " * 10000, "b")]
+    found = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3), share=0.8)
+    target, taken = found.where("source = 'a'").agg(F.max("target"), F.sum("taken")).first()
+    assert 10000 < target < 20000 and abs(taken - target) <= 5
+
+
 def test_shards_are_even_and_slots_gapless(docs, no_docs):
     rows = sharding.assign_shards(docs, shards=4).collect()
     assert len(rows) == docs.count()
