@@ -23,6 +23,8 @@ TOLERANCE = 0.002
 ROW_BYTES = 16
 #: A task writes about so much of a shard.
 PART_BYTES = 1 << 26
+#: Parts of a shard, at most.
+MOST_PARTS = 1000
 _DIGIT_BITS = 10
 _LOWEST = -(1 << 63)
 
@@ -112,8 +114,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLE
     for at_text, at_row in boundaries:
         beyond = F.col("text_key") > at_text
         shard = shard + (beyond | (F.col("text_key") == at_text) & (F.col("row_key") >= at_row)).cast("int")
-    # A large shard is dealt over several tasks, each with a part of it.
-    parts = max(1, math.ceil(total / shards / PART_BYTES))
+    # A large shard is dealt over several tasks, each with a part of it. Parts grow with the data.
+    parts = min(MOST_PARTS, max(1, math.ceil(total / shards / PART_BYTES)))
     document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     moved = scratch.store(
         docs.select(document, size.alias("size"), text_key.alias("text_key"), row_key.alias("row_key"))
@@ -121,7 +123,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLE
         .repartitionById(shards * parts, F.col("part"))
         .withColumn("at", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
     )
-    # Slots count on from part to part; there are shards x parts rows at most.
+    # Slots count on from part to part; there are shards x MOST_PARTS rows at most.
     sizes = moved.groupBy("part").agg(F.count(F.lit(1)).alias("n")).withColumn("shard", F.floor(F.col("part") / parts).cast("int"))
     earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
