@@ -7,6 +7,9 @@ A node is kept as blocks of bounded size, and each block holds pages with a cent
 covering radius and the distance of every entry to the centre. A query first descends
 into its own node, which bounds the distance of its k-th result; then it visits only the
 nodes and pages that this bound cannot exclude, best first.
+
+In both steps the queries are sent to the blocks and stream past them, so every stored
+vector is moved twice, however many queries there are.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ K = 5
 SCALE = 256
 NODES = 64
 _BLOCK_ROWS = 2048
-_ENTRY = "width int, node int, part long, turn long, vec_id long, vector array<double>"
+_BLOCK = ["width", "node", "part"]
+_ASKED = "width int, node int, part long, vec_id long, vector array<double>, floor double"
 
 
 def _lifted(points: np.ndarray, longest: float) -> np.ndarray:
@@ -131,19 +135,29 @@ def _admit(pivots: dict[int, np.ndarray], nodes: dict[int, list[tuple[int, float
                 for node, radius, parts in nodes[width]:
                     visit = part[apart[:, node] - radius <= reach]
                     for at in range(parts):
-                        yield visit.assign(node=node, part=at)[["width", "node", "part", "turn", "vec_id", "vector", "floor"]]
+                        yield visit.assign(node=node, part=at)[[*_BLOCK, "vec_id", "vector", "floor"]]
 
     return run
 
 
-def _search_block(k: int, longest: float):
-    def run(key: tuple, queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(entries):
-            return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "vec_id", "score")})
-        pages = Pages(entries["vec_id"].to_numpy(), np.stack(entries["vector"].to_numpy()), longest)
-        ids = queries["vec_id"].to_numpy()
-        row, vec, score = pages.search(ids, np.stack(queries["vector"].to_numpy()), k, queries["floor"].to_numpy(np.float64))
-        return pd.DataFrame({"query_id": ids[row], "vec_id": vec, "score": score})
+def _search_blocks(k: int, longest: float):
+    """Search blocks whose entries come before the queries that ask them; one block is held at a time."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, entries, pages = None, [], None
+        for batch in batches:
+            for (*key, asks), rows in batch.groupby([*_BLOCK, "asks"], sort=False):
+                if key != block:
+                    block, entries, pages = key, [], None
+                if not asks:
+                    entries.append(rows[["vec_id", "vector"]])
+                    continue
+                if pages is None:
+                    held = pd.concat(entries)
+                    pages = Pages(held["vec_id"].to_numpy(), np.stack(held["vector"].to_numpy()), longest)
+                ids = rows["vec_id"].to_numpy()
+                row, vec, score = pages.search(ids, np.stack(rows["vector"].to_numpy()), k, rows["floor"].to_numpy(np.float64))
+                yield pd.DataFrame({"query_id": ids[row], "vec_id": vec, "score": score})
 
     return run
 
@@ -155,11 +169,12 @@ def top_k(table: DataFrame, is_query: str, k: int = K, nodes: int = NODES) -> Da
     floor(256 * x) first. Returns query_id, rank (from 1), vec_id and score; ties go to
     the smaller vec_id, and a query never finds itself. Vectors that are null, empty or
     hold null or non-finite numbers, and rows without vec_id, take no part; vectors of
-    different lengths do not meet. A repeated vec_id counts once.
+    different lengths do not meet. A repeated vec_id counts once, with its smallest vector.
     """
     spark = table.sparkSession
     scratch = Scratch(spark, "topk")
-    vectors = scratch.store(valid_vectors(table).dropDuplicates(["vec_id"]).drop("label"))
+    one = valid_vectors(table).groupBy("vec_id").agg(F.min(F.struct("width", "vector")).alias("row"))
+    vectors = scratch.store(one.select("vec_id", "row.*"))
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + F.pow(F.floor(x * SCALE).cast("double"), F.lit(2.0)))
     longest = float(vectors.agg(F.max(square)).first()[0] or 0.0) ** 0.5
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(nodes).toPandas()
@@ -173,29 +188,25 @@ def top_k(table: DataFrame, is_query: str, k: int = K, nodes: int = NODES) -> Da
     for r in summary:
         by_width.setdefault(r["width"], []).append((r["node"], r["radius"], -(-r["n"] // _BLOCK_ROWS)))
     queries = routed.where(is_query)
-    turns = max(1, -(-queries.count() // _BLOCK_ROWS))
     parts = F.lit(1)
     for width, rows in by_width.items():
         for node, _, n in rows:
             if n > 1:
                 parts = F.when((F.col("width") == width) & (F.col("node") == node), n).otherwise(parts)
     part = F.pmod(F.xxhash64("vec_id"), parts).cast("long")
-    # Blocks of entries meet blocks of queries, so neither side has to fit one task.
-    entries = routed.select("width", "node", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))).alias("turn"), "vec_id", "vector")
-    entries = entries.toDF(*entries.columns)  # new columns, so that both sides can come from one table
-    key = ["width", "node", "part", "turn"]
-    turn = F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(turns)).cast("long")
-    result = "query_id long, vec_id long, score long"
+    lowest = F.lit(float("-inf"))
+    entries = routed.select("width", "node", part.alias("part"), "vec_id", "vector", lowest.alias("floor"), F.lit(False).alias("asks"))
 
     def search(asked: DataFrame) -> DataFrame:
-        return asked.groupBy(*key).cogroup(entries.groupBy(*key)).applyInPandas(_search_block(k, longest), result)
+        both = entries.unionByName(asked.withColumn("asks", F.lit(True)))
+        met = both.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "asks")
+        return met.mapInPandas(_search_blocks(k, longest), "query_id long, vec_id long, score long")
 
-    lowest = F.lit(float("-inf"))
-    home = queries.select("width", "node", part.alias("part"), turn.alias("turn"), "vec_id", "vector", lowest.alias("floor"))
+    home = queries.select("width", "node", part.alias("part"), "vec_id", "vector", lowest.alias("floor"))
     bound = search(home).groupBy("query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("worst"))
     bound = scratch.store(bound.where(F.col("n") >= k).select(F.col("query_id").alias("vec_id"), F.col("worst").cast("double").alias("floor")))
-    asked = queries.join(bound, "vec_id", "left").select("width", turn.alias("turn"), "vec_id", "vector", F.coalesce("floor", lowest).alias("floor"))
-    found = search(asked.mapInPandas(_admit(pivots, by_width, longest), f"{_ENTRY}, floor double"))
+    asked = queries.join(bound, "vec_id", "left").select("width", "vec_id", "vector", F.coalesce("floor", lowest).alias("floor"))
+    found = search(asked.mapInPandas(_admit(pivots, by_width, longest), _ASKED))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

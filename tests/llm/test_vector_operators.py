@@ -82,16 +82,18 @@ def test_copies_do_not_hide_close_vectors(spark):
     }
 
 
-def test_top_k_matches_all_scores(spark):
+@pytest.mark.parametrize("every,block", [(10, 2048), (2, 16)])
+def test_top_k_matches_all_scores(spark, monkeypatch, every, block):
+    monkeypatch.setattr(topk_search, "_BLOCK_ROWS", block)  # few entries a block, so that nodes have several
     rows, odd = _vectors()
     rows += [(500 + i, rows[1][1], 0, 0) for i in range(8)]  # ties
     table = spark.createDataFrame(rows + odd[:5], SCHEMA).repartition(3)
     points = {r[0]: np.floor(256 * np.array(r[1])).astype(int) for r in rows}
     points[1002] = np.zeros(16, int)
     want = set()
-    for q in (i for i in points if i % 10 == 0):
+    for q in (i for i in points if i % every == 0):
         best = sorted((-int(points[q] @ p), i) for i, p in points.items() if i != q)[:5]
         want |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)}
-    got = topk_search.top_k(table, "vec_id % 10 = 0", nodes=4)
+    got = topk_search.top_k(table, f"vec_id % {every} = 0", nodes=4)
     assert set(map(tuple, got.collect())) == want
     assert topk_search.top_k(table.limit(0), "vec_id % 10 = 0").count() == 0
