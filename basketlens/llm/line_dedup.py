@@ -88,12 +88,19 @@ def _shortest_runs(sequence: DataFrame, min_words: int) -> DataFrame:
 
 
 def _later_copies(runs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Runs that occur earlier in the corpus, in the order of doc_id and line (null ids last)."""
+    """Runs that occur earlier in the corpus, in the order of doc_id and line (null ids last).
+
+    A copy that overlaps the first one, as in a text that repeats one line, loses the lines
+    they share, so that the first copy stays whole.
+    """
     name = ["lines", "left", "right"]
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "first_line")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "first_line", "last_line")
     first = runs.groupBy(*name).agg(F.min(place).alias("first_place"), F.max(place).alias("last_place"))
     repeated = scratch.store(first.where("first_place < last_place").drop("last_place"))
-    return runs.join(repeated, name).where(place > F.col("first_place")).select("doc_id", "text_key", "first_line", "last_line")
+    later = runs.join(repeated, name).where(place > F.col("first_place"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_place.doc_id")) & (F.col("text_key") == F.col("first_place.text_key"))
+    begin = F.when(same, F.greatest("first_line", F.col("first_place.last_line") + 1)).otherwise(F.col("first_line"))
+    return later.select("doc_id", "text_key", begin.alias("first_line"), "last_line").where("first_line <= last_line")
 
 
 def repeated_line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -135,8 +142,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     ranges = repeated_line_runs(texts, min_words).select(
         F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("ranges").alias("_ranges")
     )
-    joined = docs.join(
-        ranges, F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & (_text_key() == F.col("_text_key")), "left"
+    # All other columns travel as one, so that none clashes with those added here.
+    others = F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("others")
+    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", others).join(
+        ranges, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (_text_key() == F.col("_text_key")), "left"
     )
     # What stays is the stretch before each deleted range and the one after the last.
     kept = F.expr(
@@ -150,7 +159,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         *[
             F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
             if c == "text"
-            else F.col(f"`{c}`")
+            else F.col("others").getField(c).alias(c)
             for c in columns
         ],
         F.coalesce(removed, F.lit(0)).alias("lines_removed"),
