@@ -55,7 +55,7 @@ def source_targets(
 
 
 def _measured(docs: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """Store the rows with their words (size), their random number between 0 and 1, and how much they are wanted (level).
+    """Store the rows, without the column text, with their words (size), their random number between 0 and 1, and how much they are wanted (level).
 
     The random number depends on the seed, doc_id and text alone. Rows that repeat both are
     told apart by their place, so that they are not all drawn together.
@@ -65,6 +65,7 @@ def _measured(docs: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     rows = scratch.store(
         docs.withColumns({"size": word_count(), "random": number(F.col("doc_id").cast("long"), F.col("text").cast("string"))})
         .withColumns({"level": F.greatest(level, F.lit(1)).cast("int"), "place": F.monotonically_increasing_id()})
+        .drop("text")
     )
     repeated = rows.groupBy(F.col("random").alias("_random")).count().where("count > 1")
     if repeated.isEmpty():
@@ -169,7 +170,7 @@ def mix_sources(
     """
     scratch = Scratch(docs.sparkSession, "mix")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
-    return _drawn(_measured(rows, seed, scratch).drop("text"), weights, share, most_copies, scratch)
+    return _drawn(_measured(rows, seed, scratch), weights, share, most_copies, scratch)
 
 
 def mixed_texts(
@@ -182,7 +183,7 @@ def mixed_texts(
     """The mix itself: each document as often as ``mix_sources`` takes it, with all columns."""
     scratch = Scratch(docs.sparkSession, "mix")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", F.col("source").cast("string").alias("source"), "text")
-    taken = _drawn(_measured(rows, seed, scratch).drop("text"), weights, share, most_copies, scratch).where("taken > 0")
+    taken = _drawn(_measured(rows, seed, scratch), weights, share, most_copies, scratch).where("taken > 0")
     copies = F.explode(F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int")))
     return taken.select("_row", copies.alias("copy")).select("_row.*")
 

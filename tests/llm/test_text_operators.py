@@ -60,6 +60,15 @@ def test_line_runs_keep_their_first_copy(spark):
     assert got[None] == ("before", 3)
 
 
+def test_a_run_that_overlaps_itself_keeps_its_first_copy(spark):
+    # Made-up lines of 25 words; two of them make a run.
+    line, other = (" ".join(f"{c}{i}" for i in range(25)) for c in "ab")
+    rows = [(1, "\n".join([line] * 4), "x"), (2, "\n".join([other, line, line, other]), "x"), (3, "\n".join([line] * 3), "x")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, _ranges string")
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(frame).collect()}
+    assert got == {1: f"{line}\n{line}", 2: f"{other}\n{other}", 3: ""}
+
+
 def test_line_dedup_keeps_rows_and_columns(docs, no_docs):
     got = drop_repeated_lines(docs)
     assert got.columns == [*docs.columns, "lines_removed"] and got.count() == docs.count()
