@@ -186,7 +186,7 @@ def keep_first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
     first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    same = docs["doc_id"].cast("long").eqNullSafe(first["_id"]) & (F.xxhash64(docs["text"]) == first["_key"])
     return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 

@@ -186,7 +186,7 @@ def test_simhash_groups_match_all_pairs(docs, no_docs):
     want = sorted(((r["doc_id"], f"{p:016x}", lowest[g]) for r, p, g in zip(rows, prints, group)), key=str)
     got = simhash_dedup.near_duplicates(docs).select("doc_id", "fingerprint", "component_id").collect()
     assert sorted(map(tuple, got), key=str) == want
-    kept = simhash_dedup.keep_first_of_groups(docs)
+    kept = simhash_dedup.keep_first_of_groups(docs.withColumns({"_id": F.lit("own"), "_key": F.lit("own")}))
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(lowest.values()))
     assert simhash_dedup.near_duplicates(no_docs).count() == 0
 
