@@ -54,25 +54,32 @@ def source_targets(
     return fits.select("source", "source_size", F.least("most", F.coalesce(F.col("weight") * first, "most")).alias("target"))
 
 
-def _measured(docs: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """Store the rows, without the column text, with their words (size), their random number between 0 and 1, and how much they are wanted (level).
+def _random(seed: int, *of: str) -> F.Column:
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in of]), 11) + 0.5) / float(1 << 53)
 
-    The random number depends on the seed, doc_id and text alone. Rows that repeat both are
-    told apart by their place, so that they are not all drawn together.
+
+def _measured(docs: DataFrame, seed: int) -> DataFrame:
+    """Replace the text by its words (size), a random number between 0 and 1, and how much the row is wanted (level).
+
+    The random number depends on the seed, doc_id and text alone.
     """
-    number = lambda *of: (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *of), 11) + 0.5) / float(1 << 53)
     level = F.ceil(F.least(F.col("size"), F.lit(FULL_WORDS)) * _LEVELS / FULL_WORDS)
-    rows = scratch.store(
-        docs.withColumns({"size": word_count(), "random": number(F.col("doc_id").cast("long"), F.col("text").cast("string"))})
-        .withColumns({"level": F.greatest(level, F.lit(1)).cast("int"), "place": F.monotonically_increasing_id()})
-        .drop("text")
-    )
+    typed = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string"), "size": word_count()})
+    return typed.withColumns({"random": _random(seed, "doc_id", "text"), "level": F.greatest(level, F.lit(1)).cast("int")}).drop("text")
+
+
+def _stored_apart(measured: DataFrame, seed: int, scratch: Scratch) -> tuple[DataFrame, bool]:
+    """Store the rows; if some repeat doc_id and text, give these other random numbers, by their place.
+
+    Otherwise copies of one row would all be drawn together. Also says whether there were any.
+    """
+    rows = scratch.store(measured.withColumn("place", F.monotonically_increasing_id()))
     repeated = rows.groupBy(F.col("random").alias("_random")).count().where("count > 1")
     if repeated.isEmpty():
-        return rows.drop("place")
+        return rows.drop("place"), False
     marked = rows.join(repeated, F.col("random") == F.col("_random"), "left")
-    apart = F.when(F.col("count").isNull(), F.col("random")).otherwise(number("random", "place"))
-    return marked.withColumn("random", apart).drop("_random", "count", "place")
+    apart = F.when(F.col("count").isNull(), F.col("random")).otherwise(_random(seed, "random", "place"))
+    return marked.withColumn("random", apart).drop("_random", "count", "place"), True
 
 
 def _wanted_copies(rows: DataFrame, targets: DataFrame, most_copies: float) -> DataFrame:
@@ -104,9 +111,9 @@ def _odds_ratio() -> F.Column:
 
 
 def _drawn(
-    rows: DataFrame, weights: tuple[int, ...], share: float, most_copies: float, scratch: Scratch
+    rows: DataFrame, every: DataFrame, weights: tuple[int, ...], share: float, most_copies: float, scratch: Scratch
 ) -> DataFrame:
-    """Add source_size, target and taken to the rows of ``_measured``.
+    """Plan the draw from ``rows`` and add source_size, target and taken to ``every``, the same rows with more columns.
 
     Documents are drawn in the order of their odds ratio as long as the source's words are
     not complete. The last place goes to the document that completes them best, or to none.
@@ -115,9 +122,11 @@ def _drawn(
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies)
     wanted = scratch.store(_wanted_copies(rows, targets, most_copies))
     # Ten rows per source; adaptive execution broadcasts them when they are small.
-    ranked = rows.join(wanted.drop("words"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("level") == F.col("_level")))
-    ranked = ranked.withColumn("odds_ratio", _odds_ratio()).drop("_source", "_level")
-    small = ranked.select("source", "size", "random", "copies", "odds_ratio")
+    def ranked(of: DataFrame) -> DataFrame:
+        same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("level") == F.col("_level"))
+        return of.join(wanted.drop("words"), same).withColumn("odds_ratio", _odds_ratio()).drop("_source", "_level")
+
+    small = ranked(rows).select("source", "size", "random", "copies", "odds_ratio")
 
     cell = F.floor(F.col("odds_ratio") / (1 + F.col("odds_ratio")) * _CELLS)
     able = small.where(F.col("odds_ratio") < float("inf")).withColumn("cell", cell)
@@ -146,7 +155,7 @@ def _drawn(
     # A source whose draw has no end takes every document that has a chance.
     drawn = (F.col("odds_ratio") < F.coalesce("last", F.lit(float("inf")))) | F.coalesce(F.col("random") == F.col("completing"), F.lit(False))
     return (
-        ranked.join(scratch.store(ending), F.col("source").eqNullSafe(F.col("_source")), "left")
+        ranked(every).join(scratch.store(ending), F.col("source").eqNullSafe(F.col("_source")), "left")
         .withColumn("taken", (F.col("size") * (F.col("copies") + drawn.cast("int"))).cast("long"))
         .drop("_source", "last", "gap", "completing", "copies", "odds_ratio", "random", "level")
     )
@@ -170,7 +179,8 @@ def mix_sources(
     """
     scratch = Scratch(docs.sparkSession, "mix")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
-    return _drawn(_measured(rows, seed, scratch), weights, share, most_copies, scratch)
+    rows, _ = _stored_apart(_measured(rows, seed), seed, scratch)
+    return _drawn(rows, rows, weights, share, most_copies, scratch)
 
 
 def mixed_texts(
@@ -182,8 +192,14 @@ def mixed_texts(
 ) -> DataFrame:
     """The mix itself: each document as often as ``mix_sources`` takes it, with all columns."""
     scratch = Scratch(docs.sparkSession, "mix")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", F.col("source").cast("string").alias("source"), "text")
-    taken = _drawn(_measured(rows, seed, scratch), weights, share, most_copies, scratch).where("taken > 0")
+    columns = ["doc_id", F.col("source").cast("string").alias("source"), "text"]
+    every = _measured(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *columns), seed)
+    rows, repeated = _stored_apart(_measured(docs.select(*columns), seed), seed, scratch)
+    if repeated:
+        # Only stored rows keep the places that tell repeated ones apart.
+        every, _ = _stored_apart(every, seed, scratch)
+        rows = every.drop("_row")
+    taken = _drawn(rows, every, weights, share, most_copies, scratch).where("taken > 0")
     copies = F.explode(F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int")))
     return taken.select("_row", copies.alias("copy")).select("_row.*")
 
