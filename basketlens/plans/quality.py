@@ -116,13 +116,18 @@ def read_day_partitioned(spark: SparkSession, path: str) -> DataFrame:
 # Jobs over a folder of Parquet tables.
 
 
-def log_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality report of the log, written as a table into the log-report folder."""
-    out = work_dir(spark, data_dir, "log_quality_report")
+def write_quality_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Overwrite ``out``, by default a folder next to the log, with the log's quality report."""
+    out = out or f"{data_dir.rstrip('/')}/log_quality_report"
     quality_report(tables.user_log(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def log_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report, written under the work folder, as the log's own may be read-only."""
+    return write_quality_report(spark, data_dir, work_dir(spark, data_dir, "log_quality_report"))
+
+
 def duplicate_log_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_rows(tables.user_log(spark, data_dir))
 

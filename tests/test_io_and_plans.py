@@ -152,3 +152,10 @@ def test_matrix_round_trip_is_the_identity(spark, odd):
     matrix = features.feature_matrix(log, info, pairs)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in matrix.schema]
     assert sorted(back.collect(), key=str) == sorted(matrix.collect(), key=str)
+
+
+def test_quality_report_lies_next_to_its_log(spark, sf001, scratch):
+    tables.user_log(spark, sf001).limit(100).write.parquet(f"{scratch}/user_log.parquet")
+    report = quality.write_quality_report(spark, scratch)
+    assert report.collect() == spark.read.parquet(f"{scratch}/log_quality_report").collect()
+    assert report.where("metric = 'rows'").first()["value"] == 100
