@@ -38,30 +38,36 @@ def buyers_without_profile(log: DataFrame, info: DataFrame, day: int = schemas.S
     return buyers_on_day(log, day).join(info.select("user_id"), "user_id", "left_anti")
 
 
-def _shares(rows: DataFrame, key: str) -> DataFrame:
-    counts = rows.groupBy(key).agg(_count())
+def profile_shares(profiles: DataFrame, key: str) -> DataFrame:
+    """Share of the profiles per ``gender`` or ``age_range``, NULL merged into its unknown code."""
+    counts = profile_counts(fill_age(fill_gender(profiles)), key)
     total = F.sum("n").over(Window.partitionBy())
     return counts.select(F.col(key), (F.col("n").cast("double") / total.cast("double")).alias("share"))
 
 
+def profile_counts(profiles: DataFrame, key: str) -> DataFrame:
+    """Number of profiles per recorded ``gender`` or ``age_range``; NULL is its own group."""
+    return profiles.groupBy(key).agg(_count())
+
+
 def buyer_gender_shares(log: DataFrame, info: DataFrame, day: int = schemas.SALE_DAY) -> DataFrame:
     """Share of profiled buyers per gender, NULL merged into the unknown code 2."""
-    return _shares(fill_gender(buyer_profiles(log, info, day)), "gender")
+    return profile_shares(buyer_profiles(log, info, day), "gender")
 
 
 def buyer_age_shares(log: DataFrame, info: DataFrame, day: int = schemas.SALE_DAY) -> DataFrame:
     """Share of profiled buyers per age band, NULL merged into the unknown band 0."""
-    return _shares(fill_age(buyer_profiles(log, info, day)), "age_range")
+    return profile_shares(buyer_profiles(log, info, day), "age_range")
 
 
 def buyer_age_counts(log: DataFrame, info: DataFrame, day: int = schemas.SALE_DAY) -> DataFrame:
     """Profiled buyers per recorded age band; NULL is its own group."""
-    return buyer_profiles(log, info, day).groupBy("age_range").agg(_count())
+    return profile_counts(buyer_profiles(log, info, day), "age_range")
 
 
 def buyer_gender_counts(log: DataFrame, info: DataFrame, day: int = schemas.SALE_DAY) -> DataFrame:
     """Profiled buyers per recorded gender; NULL is its own group."""
-    return buyer_profiles(log, info, day).groupBy("gender").agg(_count())
+    return profile_counts(buyer_profiles(log, info, day), "gender")
 
 
 def buyer_age_gender_counts(log: DataFrame, info: DataFrame, day: int = schemas.SALE_DAY) -> DataFrame:

@@ -8,21 +8,11 @@ a restart rewrites the same partition instead of adding rows twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens import schemas
 from basketlens.plans import feeds
-
-
-def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+from basketlens.sources.batches import write_batch
 
 
 def start_log_ingest(lines_stream: DataFrame, checkpoint: str, out_root: str, available_now: bool = True) -> StreamingQuery:
@@ -31,8 +21,8 @@ def start_log_ingest(lines_stream: DataFrame, checkpoint: str, out_root: str, av
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch(feeds.parse_log_lines(batch), batch_id, f"{out_root}/typed")
-            _write_batch(feeds.quarantine_log_lines(batch), batch_id, f"{out_root}/quarantine")
+            write_batch(feeds.parse_log_lines(batch), batch_id, f"{out_root}/typed")
+            write_batch(feeds.quarantine_log_lines(batch), batch_id, f"{out_root}/quarantine")
         finally:
             batch.unpersist()
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens import schemas
 from basketlens.operators.ranking import top_k
 from basketlens.plans.popularity import TOP_K, item_engagement_counts, merchant_engagement_counts_young
-from basketlens.sources.batches import read_batches, write_batch
+from basketlens.sources.batches import read_batches, read_last_batch, write_batch
 
 
 def _columns(*names: str) -> T.StructType:
@@ -87,6 +87,4 @@ def published(spark: SparkSession, out_root: str, key: str) -> DataFrame:
 
     A batch after which nothing is ranked yet stores no rows, and then neither did any before it.
     """
-    rankings = read_batches(spark, f"{out_root}/rankings", _columns("rank", key, "n"))
-    last = rankings.agg(F.max("batch_id")).first()[0]
-    return rankings.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return read_last_batch(spark, f"{out_root}/rankings", _columns("rank", key, "n"))

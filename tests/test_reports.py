@@ -2,7 +2,8 @@
 
 import pytest
 
-from basketlens.plans import activity, cohorts, demographics, popularity, quality
+from basketlens.plans import activity, cohorts, demographics, popularity, quality, reports
+from basketlens.session import work_dir
 from basketlens.sources import tables
 
 from .helpers import assert_matches_sql, duck
@@ -101,3 +102,13 @@ def test_duplicates_agree_with_quality_report(spark, odd):
     assert report["exact_repeats"] == extra
     assert set(report) == set(quality.QUALITY_METRICS)
     assert all(0 <= v <= report["rows"] for v in report.values())
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_sale_day_reports_from_feeds(spark, request, data):
+    folder = request.getfixturevalue(data)
+    for _ in range(2):  # a second run replaces the first one's files
+        found = reports.sale_day_reports_from_feeds_job(spark, folder)
+    assert_matches_sql(found, duck(folder), reports.SALE_DAY_REPORTS_FROM_FEEDS_SQL)
+    lines = spark.read.text(f"{work_dir(spark, folder, 'sale_day_reports_from_feeds')}/reports/items/report").count()
+    assert lines == found.where("report = 'items'").count()

@@ -7,7 +7,6 @@ from basketlens.plans import feeds, features, popularity
 from basketlens.sources import tables
 from basketlens.streaming import buyers, ingest, rankings, refresh, upsert
 from basketlens.streaming.sources import lines_stream, log_stream
-from basketlens.sources.snapshots import SnapshotTable
 
 
 def _land_two_waves(log, landing):
@@ -46,7 +45,7 @@ def test_streamed_young_merchants_equal_batch(spark, small, scratch):
 def test_streamed_daily_buyers_are_exact(spark, small, scratch):
     log = tables.user_log(spark, small)
     _run_two_waves(spark, log, scratch, lambda s, ck: buyers.start_daily_buyers(s, ck, f"{scratch}/out"))
-    got = sorted(tuple(r) for r in SnapshotTable(spark, f"{scratch}/out").read().collect())
+    got = sorted(tuple(r) for r in buyers.daily_buyers(spark, f"{scratch}/out").collect())
     want = (
         log.where("action_type = 2 AND time_stamp IS NOT NULL")
         .groupBy("time_stamp")
