@@ -1,11 +1,14 @@
 """Repeated runs of lines: the first copy in the corpus stays, later copies are deleted.
 
-The corpus is a sequence of line ids. Prefix doubling gives every line the ids of the
-runs of 1, 2, 4, ... lines that start at it: the groups of equal ids are the intervals
-of the suffix array whose suffixes share that many lines. A run of any length m is then
-named by two overlapping runs of the largest power of two below m. Only the shortest
-runs that reach ``min_words`` have to be named: every longer repeated run is a union of
-such runs, each ending or starting at one of its lines, and so is what gets deleted.
+The corpus is a sequence of lines. Its suffixes are ranked by distributed prefix doubling:
+lines are numbered in sorted order, then pairs of neighbouring ranks, which order the suffixes
+by 2, 4, 8, ... lines. Suffixes of equal rank form an interval of the suffix array whose common
+prefix has that many lines at least. A common prefix of any other length is named by two
+overlapping ones of the largest power of two below it. Suffixes alone in their interval repeat
+nothing and leave the ranking, so that each round handles repeated text only.
+
+Doubling ends where a run must have ``min_words`` words: every longer repeated run is a union
+of the shortest such runs that start or end at its lines, and is deleted as one range.
 
 All steps are DataFrame operations; texts are shuffled once, to apply the deletions.
 """
@@ -25,33 +28,85 @@ def _text_key() -> F.Column:
 
 
 def _line_sequence(docs: DataFrame) -> DataFrame:
-    """One row per line with words: row_id, doc_id, text_key, line_no, id, words."""
+    """One row per line with words: row_id, doc_id, text_key, at, line_no, id, check, words.
+
+    ``at`` counts lines with words only. Lines are equal if both of their hashes are.
+    """
     # Numbered before the lines are, so that a row's lines share its number.
     rows = docs.where("text is not null").withColumn("row_id", F.monotonically_increasing_id())
-    lines = rows.select("row_id", "doc_id", _text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.size(F.split(F.trim(F.regexp_replace("line", "[\\t\\r\\x0B\\f]", " ")), " +"))
-    return lines.where(F.col("line").rlike("[^\\x20\\x09-\\x0D]")).select(
-        "row_id", "doc_id", "text_key", "line_no", F.xxhash64("line").alias("id"), words.cast("long").alias("words")
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
+    with_words = F.filter(numbered, lambda entry: entry["line"].rlike("[^\\x20\\x09-\\x0D]"))
+    lines = rows.select("row_id", "doc_id", _text_key().alias("text_key"), F.posexplode(with_words).alias("at", "entry"))
+    line = F.col("entry.line")
+    words = F.size(F.split(F.trim(F.regexp_replace(line, "[\\t\\r\\x0B\\f]", " ")), " +"))
+    return lines.select(
+        "row_id",
+        "doc_id",
+        "text_key",
+        "at",
+        "entry.line_no",
+        F.xxhash64(line).alias("id"),
+        F.xxhash64(F.lit(1), line).alias("check"),
+        words.cast("long").alias("words"),
+    )
+
+
+def _ranks(suffixes: DataFrame, keys: list[str], name: str, scratch: Scratch) -> DataFrame:
+    """The keys that occur more than once, numbered in their order over the whole corpus."""
+    repeated = suffixes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys)
+    return scratch.store(repeated.orderBy(*keys).withColumn(name, F.monotonically_increasing_id()))
+
+
+def _repeated_stretches(sequence: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
+    """Lines that occur more than once, with their rank ``rank1``, in stretches without any other line.
+
+    A repeated run never leaves its stretch; stretches of fewer than ``min_words`` words are left out.
+    """
+    lines = sequence.join(_ranks(sequence, ["id", "check"], "rank1", scratch), ["id", "check"]).drop("id", "check")
+    in_row = Window.partitionBy("row_id").orderBy("at")
+    stretch = Window.partitionBy("row_id", "stretch")
+    return (
+        lines.withColumn("stretch", F.col("at") - F.row_number().over(in_row))
+        .withColumn("stretch_words", F.sum("words").over(stretch))
+        .where(F.col("stretch_words") >= min_words)
+        .drop("stretch_words")
     )
 
 
-def _shortest_runs(sequence: DataFrame, min_words: int) -> DataFrame:
+def _ranked_suffixes(sequence: DataFrame, min_words: int, scratch: Scratch) -> tuple[DataFrame, list[int]]:
+    """The suffixes at all repeated lines with their ranks by 1, 2, 4, ... lines, and these sizes.
+
+    A rank is null where the suffix shares that many lines with no other.
+    """
+    suffixes, sizes = scratch.store(_repeated_stretches(sequence, min_words, scratch)), [1]
+    following = Window.partitionBy("row_id", "stretch").orderBy("at")
+    while sizes[-1] * 2 <= min_words:
+        size = sizes[-1]
+        rank, longer = f"rank{size}", f"rank{size * 2}"
+        following_rank = F.lead(rank, size).over(following)
+        # Suffixes that can't repeat get numbers of their own, below all ranks, so that they don't meet in one task.
+        pair = F.when(F.col(rank).isNotNull() & F.col("second").isNotNull(), F.col(rank)).otherwise(-1 - F.col("row_id"))
+        paired = suffixes.withColumn("second", following_rank).withColumn("first", pair).fillna(-1, ["second"])
+        ranks = _ranks(paired.where("first >= 0"), ["first", "second"], longer, scratch)
+        if ranks.isEmpty():
+            break
+        suffixes = scratch.store(paired.join(ranks, ["first", "second"], "left").drop("first", "second"))
+        sizes.append(size * 2)
+    return suffixes, sizes
+
+
+def _shortest_runs(suffixes: DataFrame, sizes: list[int], min_words: int) -> DataFrame:
     """The shortest run of at least ``min_words`` words from each line on, and up to each line.
 
-    Returns doc_id, text_key, first_line, last_line and the run's name (two ids and its
-    number of lines). A run never leaves its document.
+    Returns doc_id, text_key, first_line, last_line and the run's name (its number of lines and
+    two ranks). Runs that share their lines with no other are left out.
     """
-    rows = Window.partitionBy("row_id").orderBy("line_no")
-    ids = {1: F.col("id")}
-    frame = sequence.withColumn("through", F.sum("words").over(rows)).withColumn("before", F.col("through") - F.col("words"))
-    size = 1
-    while size * 2 <= min_words:
-        frame = frame.withColumn(f"id{size * 2}", F.xxhash64(ids[size], F.lead(ids[size], size).over(rows)))
-        size *= 2
-        ids[size] = F.col(f"id{size}")
+    rows = Window.partitionBy("row_id", "stretch").orderBy("at")
+    ids = {size: F.col(f"rank{size}") for size in sizes}
+    frame = suffixes.withColumn("through", F.sum("words").over(rows)).withColumn("before", F.col("through") - F.col("words"))
     # A line has a word at least, so these frames hold min_words lines at most.
-    onward = Window.partitionBy("row_id").orderBy("before").rangeBetween(0, min_words - 1)
-    back = Window.partitionBy("row_id").orderBy("through").rangeBetween(1 - min_words, 0)
+    onward = Window.partitionBy("row_id", "stretch").orderBy("before").rangeBetween(0, min_words - 1)
+    back = Window.partitionBy("row_id", "stretch").orderBy("through").rangeBetween(1 - min_words, 0)
     frame = frame.withColumns(
         {
             "n_on": F.count(F.lit(1)).over(onward),
@@ -63,8 +118,9 @@ def _shortest_runs(sequence: DataFrame, min_words: int) -> DataFrame:
     )
 
     def chosen(count: str, pick) -> F.Column:
-        """The value of ``pick`` for the row's own number of lines."""
-        return F.coalesce(*[F.when(F.col(count) == lines, pick(lines, 1 << (lines.bit_length() - 1))) for lines in range(1, min_words + 1)])
+        """The value of ``pick`` for the row's own number of lines, up to which runs can repeat."""
+        longest = min(min_words, sizes[-1] * 2 - 1)
+        return F.coalesce(*[F.when(F.col(count) == lines, pick(lines, 1 << (lines.bit_length() - 1))) for lines in range(1, longest + 1)])
 
     frame = frame.withColumns(
         {
@@ -84,7 +140,7 @@ def _shortest_runs(sequence: DataFrame, min_words: int) -> DataFrame:
         run(F.col("through") >= min_words, "first_back", "line_no", "n_back", "left_back", "right_back"),
     )
     runs = frame.select("doc_id", "text_key", F.explode(F.array_distinct(both)).alias("run"))
-    return runs.where("run is not null").select("doc_id", "text_key", "run.*")
+    return runs.where("run.left is not null and run.right is not null").select("doc_id", "text_key", "run.*")
 
 
 def _later_copies(runs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -109,7 +165,8 @@ def repeated_line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     Returns doc_id, text_key (hash of the text) and ranges (first and last line, from 0).
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
-    runs = scratch.store(_shortest_runs(_line_sequence(docs), min_words))
+    suffixes, sizes = _ranked_suffixes(scratch.store(_line_sequence(docs)), min_words, scratch)
+    runs = scratch.store(_shortest_runs(suffixes, sizes, min_words))
     later = _later_copies(runs, scratch).distinct()
     order = Window.partitionBy("doc_id", "text_key").orderBy("first_line", "last_line")
     reached = F.max("last_line").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -129,7 +186,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """Delete later copies of line runs of ``min_words`` words or more.
 
     Lines are equal when all their characters are; blank lines neither count nor break a
-    run, and go with it. "Later" follows doc_id, then line number; rows with a null doc_id
+    run; those within the ``min_words`` words go with them, others may stay. "Later" follows doc_id, then line number; rows with a null doc_id
     come last. Returns every input row with all its columns, text without the deleted
     lines, and the new column lines_removed. A text whose lines are all later copies
     becomes empty. A null text stays null. Rows that repeat a doc_id with the same text

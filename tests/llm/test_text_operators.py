@@ -69,6 +69,42 @@ def test_a_run_that_overlaps_itself_keeps_its_first_copy(spark):
     assert got == {1: f"{line}\n{line}", 2: f"{other}\n{other}", 3: ""}
 
 
+def _repeats_by_comparison(texts, min_words):
+    """Lines with words of each text, without those in a run of ``min_words`` words that also stands in an earlier text."""
+    found = []
+    for i, text in enumerate(texts):
+        lines, gone = [(n, line) for n, line in enumerate(text.split("\n")) if line], set()
+        for earlier in texts[:i]:
+            others = [line for line in earlier.split("\n") if line]
+            for a in range(len(lines)):
+                for b in range(len(others)):
+                    n = 0
+                    while a + n < len(lines) and b + n < len(others) and lines[a + n][1] == others[b + n]:
+                        n += 1
+                    if sum(len(line.split()) for _, line in lines[a : a + n]) >= min_words:
+                        gone.update(range(lines[a][0], lines[a + n - 1][0] + 1))
+        found.append([line for n, line in lines if n not in gone])
+    return found
+
+
+@pytest.mark.parametrize("min_words", [1, 6, 13])
+def test_line_dedup_equals_comparing_all_lines(spark, min_words):
+    # Made-up texts over 40 lines of 1 to 4 words, cut from few orders so that long runs repeat; no line twice in a text.
+    rng = np.random.default_rng(7)
+    lines = [" ".join([f"w{i}"] * int(rng.integers(1, 5))) for i in range(40)]
+    orders = [rng.permutation(40) for _ in range(3)]
+    texts = []
+    for _ in range(60):
+        order, start = orders[rng.integers(3)], int(rng.integers(35))
+        chosen = [lines[i] for i in order[start : start + int(rng.integers(1, 25))]]
+        for n in (1, 2):
+            chosen.insert(int(rng.integers(len(chosen) + 1)), ["", f"own{len(texts)} {n}"][int(rng.integers(2))])
+        texts.append("\n".join(chosen))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r["doc_id"]: [line for line in r["text"].split("\n") if line] for r in drop_repeated_lines(frame, min_words).collect()}
+    assert [got[i] for i in range(len(texts))] == _repeats_by_comparison(texts, min_words)
+
+
 def test_line_dedup_keeps_rows_and_columns(docs, no_docs):
     got = drop_repeated_lines(docs)
     assert got.columns == [*docs.columns, "lines_removed"] and got.count() == docs.count()
