@@ -115,3 +115,23 @@ def test_a_batch_writes_only_pairs_of_its_users(spark, scratch):
     written = {(r["batch_id"], r["user_id"]) for r in stored.where("batch_id >= 0").collect()}
     by_batch = [sorted(u for b, u in written if b == batch) for batch in sorted({b for b, _ in written})]
     assert by_batch == [[1], [6], [6], [1, 2, 7]]
+
+
+def test_a_stopped_refresh_goes_on_from_its_last_batch(spark, scratch, monkeypatch):
+    from . import fixture_tables as fx
+
+    log, info, pairs = fx.log(spark), fx.info(spark), fx.pairs(spark)
+    folded, fold = [], refresh.refresh_matrix
+
+    def watched(batch, batch_id, *others):
+        folded.append(batch_id)
+        fold(batch, batch_id, *others)
+
+    monkeypatch.setattr(refresh, "refresh_matrix", watched)
+    # The first run ends before the rows of November have arrived.
+    refresh.refresh_by_arrival_day(log.where("time_stamp < 1109"), info, pairs, scratch)
+    before = list(folded)
+    result = refresh.refresh_by_arrival_day(log, info, pairs, scratch)
+    assert sorted(result.collect(), key=str) == sorted(features.feature_matrix(log, info, pairs).collect(), key=str)
+    # Only the newest batch of the first run is folded in again.
+    assert len(before) == 1 and folded[1] == before[0] and folded[1:] == sorted(set(folded[1:])) and len(folded) == 5
