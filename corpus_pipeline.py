@@ -53,7 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; the last one of a source may be cut short."""
+    """Whole documents, each as often as the mix takes it."""
     return mixed_texts(docs)
 
 
