@@ -3,6 +3,7 @@
 import pytest
 
 from basketlens import schemas
+from basketlens.operators import features as fam
 from basketlens.plans import features
 from basketlens.sources import tables
 
@@ -129,3 +130,12 @@ def test_rows_of_pairs_keeps_every_row_of_wanted_pairs(spark, odd):
     wanted = {(r[0], r[1]) for r in pairs.select("user_id", "merchant_id").collect() if None not in tuple(r)}
     want = [r for r in log.collect() if (r["user_id"], r["merchant_id"]) in wanted]
     assert sorted(map(str, got.collect())) == sorted(map(str, want)) and want
+
+
+def test_repeated_pairs_are_not_collected_on_the_driver(spark, scratch):
+    # Few bytes on disk, a million pairs in memory.
+    spark.range(1_000_000).selectExpr("id AS user_id", "1L AS merchant_id", "0 AS label").write.parquet(f"{scratch}/pairs")
+    log = spark.createDataFrame([(5, 1, 1, 1, 1, 511, 0, None), (5, 1, 1, 2, 1, 511, 0, None)], schemas.USER_LOG)
+    rows = fam.rows_of_pairs(log, spark.read.parquet(f"{scratch}/pairs"))
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [(r.user_id, r.merchant_id) for r in rows.collect()] == [(5, 1)]
