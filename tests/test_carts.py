@@ -58,3 +58,13 @@ def test_reports_an_add_only_when_nothing_can_change_it(spark, scratch):
         carts.start_abandoned_carts(log_stream(spark, landing, 1000), f"{scratch}/checkpoint", f"{scratch}/out").awaitTermination()
         reported = [tuple(r) for r in carts.abandoned_carts(spark, f"{scratch}/out").collect()]
         assert_same_rows(reported, [] if wave == 1 else [(1, 10, 601, 2)])
+
+
+def test_carts_share_state_entries(spark, scratch, monkeypatch):
+    monkeypatch.setattr(carts, "PARTS", 2, raising=False)
+    # Made-up log of 200 open carts.
+    _log(spark, [(user, 10, 601, 1, (6, 1)) for user in range(200)]).write.parquet(f"{scratch}/landing/wave=0")
+    query = carts.start_abandoned_carts(log_stream(spark, f"{scratch}/landing", 1000), f"{scratch}/checkpoint", f"{scratch}/out")
+    query.awaitTermination()
+    entries = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+    assert 0 < entries < 20
