@@ -16,16 +16,22 @@ from pyspark.sql import types as T
 _DATE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 
 
-def _same_text(field: F.Column, kind: str) -> F.Column:
+def _cast_if(field: F.Column, pattern: str, kind: str) -> F.Column:
+    """The field as ``kind``; NULL where it doesn't match. Other text isn't cast, because a failing cast is very slow."""
+    return F.when(field.rlike(pattern), field.try_cast(kind))
+
+
+def _whole_number(field: F.Column, bits: int) -> F.Column:
     """The number reads as the same text, without lost zeros, signs or spaces."""
-    return field.try_cast(kind).cast("string") == field
+    number = _cast_if(field, r"^-?\d{1,19}$", "bigint")
+    return (number.cast("string") == field) & number.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
 
 
 # Types in the order in which they are tried, with the test that a field fits; any text is a string.
 TYPES = {
-    "int": lambda field: _same_text(field, "int"),
-    "bigint": lambda field: _same_text(field, "bigint"),
-    "timestamp": lambda field: field.rlike(_DATE_TIME) & field.try_cast("timestamp").isNotNull(),
+    "int": lambda field: _whole_number(field, 32),
+    "bigint": lambda field: _whole_number(field, 64),
+    "timestamp": lambda field: _cast_if(field, _DATE_TIME, "timestamp").isNotNull(),
 }
 
 
@@ -41,18 +47,18 @@ def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def column_types(texts: DataFrame) -> list[str]:
-    """The type of each column: the first of ``TYPES`` that fits all filled fields, else string."""
+    """The type of each column: the first of ``TYPES`` that fits all filled fields, else string.
+
+    Each field becomes a row of its own, so that the tests are generated once, not for every
+    column: Java doesn't compile very long methods, and runs them many times slower.
+    """
     if not texts.columns:
         return []
-    fits = [
-        # NULL, not true, for a column without a filled field.
-        F.bool_and(F.when(_column(name).isNotNull(), F.coalesce(test(_column(name)), F.lit(False))))
-        for name in texts.columns
-        for test in TYPES.values()
-    ]
-    found = list(texts.agg(*[fit.alias(str(i)) for i, fit in enumerate(fits)]).first())
-    by_column = [found[i : i + len(TYPES)] for i in range(0, len(found), len(TYPES))]
-    return [next((kind for kind, fit in zip(TYPES, row) if fit), "string") for row in by_column]
+    fields = texts.select(F.posexplode(F.array(*map(_column, texts.columns))).alias("place", "field")).where("field IS NOT NULL")
+    fits = [F.bool_and(F.coalesce(test(F.col("field")), F.lit(False))).alias(kind) for kind, test in TYPES.items()]
+    # A column without a filled field has no row here.
+    found = {row["place"]: row for row in fields.groupBy("place").agg(*fits).collect()}
+    return [next((kind for kind in TYPES if place in found and found[place][kind]), "string") for place in range(len(texts.columns))]
 
 
 def import_table(spark: SparkSession, path: str, out: str) -> DataFrame:

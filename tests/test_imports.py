@@ -60,3 +60,12 @@ def test_files_with_different_headers_fail(spark, scratch):
         spark.createDataFrame([(1, 2)], order).write.mode("append").option("header", True).csv(f"{scratch}/files")
     with pytest.raises(Exception, match="header"):
         imports.read_text_columns(spark, f"{scratch}/files").collect()
+
+
+def test_whole_numbers_keep_their_limits(spark):
+    rows = [
+        ("2147483647", "2147483648", "9223372036854775807", "9223372036854775808", "007", "-0", None),
+        ("-2147483648", "1", "-9223372036854775808", "1", "1", "1", None),
+    ]
+    texts = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string, g string")
+    assert imports.column_types(texts) == ["int", "bigint", "bigint", "string", "string", "string", "string"]
