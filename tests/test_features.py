@@ -139,3 +139,22 @@ def test_repeated_pairs_are_not_collected_on_the_driver(spark, scratch):
     rows = fam.rows_of_pairs(log, spark.read.parquet(f"{scratch}/pairs"))
     assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
     assert [(r.user_id, r.merchant_id) for r in rows.collect()] == [(5, 1)]
+
+
+def test_facts_of_a_user_lie_in_few_partitions(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(user, item, item % 50, 1, 1, 511, item % 4, None) for user in (1, 2) for item in range(500)]
+    log = spark.createDataFrame(rows, schemas.USER_LOG)
+    # Many tasks, as over a large log.
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        facts = fam.facts_of(log, fam.USER_KEYS).withColumn("partition", F.spark_partition_id())
+        used = {r.user_id: r.partitions for r in facts.groupBy("user_id").agg(F.count_distinct("partition").alias("partitions")).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert set(used) == {1, 2} and all(1 < n <= 8 for n in used.values())
