@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.ml import PipelineModel
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketlens import schemas
 from basketlens.operators import features as fam
-from basketlens.plans.features import feature_matrix, matrix_from_facts
+from basketlens.plans.features import feature_matrix, matrix_by_month
 from basketlens.plans.model import exact_auc, feature_vectors, fit_forest, score, with_split
 from basketlens.session import work_dir
 from basketlens.sources import tables
@@ -39,20 +40,19 @@ def month_pairs(log: DataFrame, month: int) -> DataFrame:
 def month_vectors(log: DataFrame, info: DataFrame, months: Sequence[int], work: str) -> Iterator[DataFrame]:
     """For each month, the vectors of its pairs as they were known at its end.
 
-    The log is reduced to mergeable facts. Each month reads only its own rows and adds them
-    to the stored facts of the months before, instead of reading the past again. Tables are
-    stored under ``work``.
+    The features of all months are made together, so the log is read and grouped as often for
+    many months as for one. Tables are stored under ``work``.
     """
-    spark, facts, start = log.sparkSession, None, None
+    spark = log.sparkSession
+    listed = reduce(DataFrame.unionByName, [month_pairs(log, month).withColumn("month", F.lit(month)) for month in months])
+    listed.write.mode("overwrite").parquet(f"{work}/pairs")
+    pairs = spark.read.parquet(f"{work}/pairs")
+    vectors = feature_vectors(matrix_by_month(log, info, pairs, months), "month")
+    vectors.write.mode("overwrite").partitionBy("month").parquet(f"{work}/vectors")
+    # Without pairs there are no files to take the columns from.
+    stored = spark.read.schema(vectors.schema).parquet(f"{work}/vectors")
     for month in months:
-        rows = log.where(_before(month + 1) if start is None else _before(month + 1) & ~_before(start))
-        new = fam.facts_of(rows, fam.PAIR_KEYS)
-        merged = new if facts is None else fam.merged_facts(facts.unionByName(new), fam.PAIR_KEYS)
-        merged.write.mode("overwrite").parquet(f"{work}/facts/{month}")
-        facts, start = spark.read.parquet(f"{work}/facts/{month}"), month + 1
-        matrix = matrix_from_facts(facts, info, month_pairs(log, month))
-        feature_vectors(matrix).write.mode("overwrite").parquet(f"{work}/vectors/{month}")
-        yield spark.read.parquet(f"{work}/vectors/{month}")
+        yield stored.where(F.col("month") == month).drop("month")
 
 
 def backtest(

@@ -25,6 +25,17 @@ def test_month_vectors_equal_the_matrix_over_a_cut_log(spark, sf001, scratch):
         assert_same_rows(_rows(vectors), _rows(model.feature_vectors(features.feature_matrix(known, info, pairs))))
 
 
+def test_more_months_need_no_more_passes_over_the_log(spark, sf001):
+    log, info = tables.user_log(spark, sf001), tables.user_info(spark, sf001)
+    pairs = spark.createDataFrame([(1, 1, 0, 6)], "user_id long, merchant_id long, label int, month int")
+
+    def steps(months):
+        plan = features.matrix_by_month(log, info, pairs, months)._jdf.queryExecution().executedPlan().toString()
+        return plan.count("FileScan"), plan.count("Exchange")
+
+    assert steps((6,)) == steps((6, 7, 8, 9)) and steps((6,))[0] == 3
+
+
 def test_later_rows_change_nothing(spark, sf001, scratch):
     log, info = tables.user_log(spark, sf001), tables.user_info(spark, sf001)
     whole = _rows(backtest.backtest(log, info, f"{scratch}/whole", 6, 7, numTrees=3))
