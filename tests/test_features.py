@@ -141,6 +141,17 @@ def test_repeated_pairs_are_not_collected_on_the_driver(spark, scratch):
     assert [(r.user_id, r.merchant_id) for r in rows.collect()] == [(5, 1)]
 
 
+def test_profiles_are_not_collected_on_the_driver(spark, scratch):
+    # Few bytes on disk, a million profiles in memory.
+    spark.range(1_000_000).selectExpr("id AS user_id", "3 AS age_range", "1 AS gender").write.parquet(f"{scratch}/info")
+    info = spark.read.parquet(f"{scratch}/info")
+    log = spark.createDataFrame([(5, 1, 1, 1, 1, 511, 0, None)], schemas.USER_LOG)
+    pairs = spark.createDataFrame([(5, 1, 0), (1_000_000, 1, 1)], schemas.TRAIN_PAIRS)
+    for table in (features.feature_matrix(log, info, pairs), features.feature_block(log, info, pairs, "pair_actions")):
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+        assert {(r.user_id, r.age_range, r.gender) for r in table.collect()} == {(5, 3, 1), (1_000_000, None, None)}
+
+
 def test_facts_of_a_user_lie_in_few_partitions(spark):
     from pyspark.sql import functions as F
 
