@@ -117,6 +117,22 @@ def test_a_batch_writes_only_pairs_of_its_users(spark, scratch):
     assert by_batch == [[1], [6], [6], [1, 2, 7]]
 
 
+def test_labelled_users_are_not_collected_on_the_driver(spark, scratch, monkeypatch):
+    from . import fixture_tables as fx
+
+    # A file of few bytes may hold very many users.
+    fx.pairs(spark).write.parquet(f"{scratch}/pairs")
+    plans, write = {}, refresh.write_batch
+
+    def watched(rows, batch_id, path):
+        plans[path] = rows._jdf.queryExecution().executedPlan().toString()
+        write(rows, batch_id, path)
+
+    monkeypatch.setattr(refresh, "write_batch", watched)
+    refresh.refresh_matrix(fx.log(spark), 1, fx.info(spark), spark.read.parquet(f"{scratch}/pairs"), f"{scratch}/state")
+    assert "Join" in plans[f"{scratch}/state/history"] and "Broadcast" not in plans[f"{scratch}/state/history"]
+
+
 def test_a_stopped_refresh_goes_on_from_its_last_batch(spark, scratch, monkeypatch):
     from . import fixture_tables as fx
 
