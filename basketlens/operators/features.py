Shuffle log rows instead of their facts for the feature matrix

Symptom: feature_matrix shuffled about six times as much as it read, most of it the three facts made of every log row.
Evidence: over 6.6 million log rows (0.11 GB) the user facts alone took 297 MB, the log joined with the labelled pairs 159 MB and the pair facts 116 MB.
Fix: log rows are dealt out by user or pair once and facts are made after that; users with more rows than an average partition are found first and still spread over many tasks.
Effect: at 1 GB of input CPU 1135 -> 1028 s, shuffle 6.70 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 3.07 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 856 -> 436 MB; at 6 GB of input CPU 4720 -> 3954 s, shuffle 40.87 -> 16.68 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 18.46 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 948 -> 473 MB; with hot keys, at 1 GB of input CPU 925 -> 920 s, shuffle 6.50 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 3.05 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 856 -> 436 MB.

@@ -5,7 +5,8 @@ distinct or most frequent values, which take two steps: the log is first reduced
 facts (key, kind, action, value -> rows), then to one row per key. Each key's facts are
 dealt by their value to a few partitions, so a user or pair with a third of all rows is
 not left to one task, and the second step shuffles a few partial rows per key, however many
-tasks there are. Only the facts that the wanted features need are built.
+tasks there are. Keys that are known to fit into one task need less: their log rows are dealt by
+key, and both steps follow without another shuffle. Only the facts that the wanted features need are built.
 """
 
 from __future__ import annotations
@@ -107,9 +108,35 @@ def _merged_facts(facts: DataFrame, keys: Sequence[str], *counts: F.Column) -> D
     return salted.groupBy(*keys, "salt", "kind", "action", "value").agg(*counts).drop("salt")
 
 
-def facts_of(log: DataFrame, keys: Sequence[str], features: Sequence[str] = ALL_FEATURES) -> DataFrame:
-    """What the features need to know: rows ``n`` per key, kind, action and value."""
-    return _merged_facts(_fact_rows(log, keys, features), keys, F.count(F.lit(1)).alias("n"))
+def _partitions(log: DataFrame) -> int:
+    """Twice the usual number, for facts that take far more memory than the rows that they are made of."""
+    return 2 * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _dealt_by_key(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table with all rows of a key in one partition."""
+    return table.repartition(_partitions(table), *keys)
+
+
+def facts_of(
+    log: DataFrame, keys: Sequence[str], features: Sequence[str] = ALL_FEATURES, spread: bool = True
+) -> DataFrame:
+    """What the features need to know: rows ``n`` per key, kind, action and value.
+
+    Without ``spread`` the log rows are dealt out by key alone, before facts are made of them. This
+    shuffles each row once, not once for each of its facts, but leaves all of a key to one task.
+    """
+    n = F.count(F.lit(1)).alias("n")
+    if spread:
+        return _merged_facts(_fact_rows(log, keys, features), keys, n)
+    return _fact_rows(_dealt_by_key(log, keys), keys, features).groupBy(*keys, "kind", "action", "value").agg(n)
+
+
+def heavy_users(log: DataFrame) -> list[int]:
+    """The users with more log rows than there are in an average partition of ``_dealt_by_key``: fewer than partitions."""
+    rows = log.where("user_id IS NOT NULL").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    average = rows.agg((F.sum("n") / _partitions(log)).alias("average"))
+    return [row["user_id"] for row in rows.join(F.broadcast(average), F.col("n") > F.col("average")).collect()]
 
 
 def facts_by_month(log: DataFrame, keys: Sequence[str], wanted: DataFrame, months: Sequence[int]) -> DataFrame:
@@ -127,7 +154,9 @@ def facts_by_month(log: DataFrame, keys: Sequence[str], wanted: DataFrame, month
     return listed.where("n > 0 AND (shiftright(wanted, month) & 1) = 1").drop("wanted")
 
 
-def key_features(log: DataFrame, keys: Sequence[str], features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+def key_features(
+    log: DataFrame, keys: Sequence[str], features: Sequence[str] = ALL_FEATURES, spread: bool = True
+) -> DataFrame:
     """The wanted features for every key (pair or user) with at least one log row.
 
     For each action A in View, Add, Buy, Like: ``ACount`` rows, ``AItemNum``
@@ -135,9 +164,9 @@ def key_features(log: DataFrame, keys: Sequence[str], features: Sequence[str] =
     ``ACatMost`` the category on most rows (NULL counts as a value; ties go to a
     non-NULL value, then the lowest id); all NULL when no row has action A.
     ``ActionDays`` counts distinct non-NULL days over all rows. Names are prefixed
-    with ``merchant`` for pairs and ``user`` for users.
+    with ``merchant`` for pairs and ``user`` for users. ``spread`` is that of ``facts_of``.
     """
-    return features_of_facts(facts_of(log, keys, features), keys, features)
+    return features_of_facts(facts_of(log, keys, features, spread), keys, features)
 
 
 def features_of_facts(
@@ -167,20 +196,23 @@ def features_of_facts(
     return facts.withColumn("weight", _favourite_key(F.col("n"), F.col("value"))).groupBy(*keys, *by).agg(*columns)
 
 
-def rows_of_keys(log: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def rows_of_keys(log: DataFrame, wanted: DataFrame, keys: Sequence[str], spread: bool = True) -> DataFrame:
     """Log rows whose key occurs in ``wanted``, which has one row per key, with the other columns of that row.
 
     The join key carries a salt taken from the log row, and each wanted key is repeated for every
-    salt, so a key with very many rows is not joined in one task. The repeated keys are
+    salt, so a key with very many rows is not joined in one task. Without ``spread`` there is no
+    salt, and the result has all rows of a key in one partition. The wanted keys are
     always shuffled and sorted: Spark guesses their size from the table's files, which
     are many times smaller than the rows, and would collect them on the driver to broadcast them.
     """
+    if not spread:
+        return _dealt_by_key(log, keys).join(_dealt_by_key(wanted, keys).hint("merge"), [*keys])
     salt = F.pmod(F.hash("item_id", "time_stamp"), F.lit(_JOIN_SALTS))
     salts = F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1)))
     repeated = wanted.select("*", salts.alias("salt")).hint("merge")
     return log.withColumn("salt", salt).join(repeated, [*keys, "salt"]).drop("salt")
 
 
-def rows_of_pairs(log: DataFrame, pairs: DataFrame) -> DataFrame:
+def rows_of_pairs(log: DataFrame, pairs: DataFrame, spread: bool = True) -> DataFrame:
     """Log rows whose (user, merchant) occurs in ``pairs``."""
-    return rows_of_keys(log, pairs.select(*PAIR_KEYS).distinct(), PAIR_KEYS).select(log.columns)
+    return rows_of_keys(log, pairs.select(*PAIR_KEYS).distinct(), PAIR_KEYS, spread).select(log.columns)

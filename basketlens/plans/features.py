@@ -9,7 +9,7 @@ in which the features are exchanged as comma-separated folders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,13 +102,34 @@ def user_active_days(log: DataFrame) -> DataFrame:
 # Features on the labelled pairs.
 
 
-def _with_pair_features(spine: DataFrame, log: DataFrame, features: Sequence[str] = fam.ALL_FEATURES) -> DataFrame:
-    wanted = fam.key_features(fam.rows_of_pairs(log, spine), fam.PAIR_KEYS, features)
-    return spine.join(wanted, fam.PAIR_KEYS, "left")
+def _of_users(log: DataFrame, heavy: Sequence[int] | None, make: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """What ``make(rows, spread)`` makes of the log, spreading only the ``heavy`` users over many tasks; all if None.
 
+    Rows without a user may be left out: no labelled pair has them.
+    """
+    if heavy is None:
+        return make(log, True)
+    is_heavy = F.col("user_id").isin(list(heavy))
+    usual = make(log.where(~is_heavy), False)
+    return usual.unionByName(make(log.where(is_heavy), True)) if heavy else usual
+
+
+def _with_pair_features(
+    spine: DataFrame, log: DataFrame, features: Sequence[str] = fam.ALL_FEATURES, heavy: Sequence[int] | None = None
+) -> DataFrame:
+    def make(rows: DataFrame, spread: bool) -> DataFrame:
+        return fam.key_features(fam.rows_of_pairs(rows, spine, spread), fam.PAIR_KEYS, features, spread)
+
+    return spine.join(_of_users(log, heavy, make), fam.PAIR_KEYS, "left")
+
+
+def _with_user_features(
+    spine: DataFrame, log: DataFrame, features: Sequence[str] = fam.ALL_FEATURES, heavy: Sequence[int] | None = None
+) -> DataFrame:
+    def make(rows: DataFrame, spread: bool) -> DataFrame:
+        return fam.key_features(rows, fam.USER_KEYS, features, spread)
 
-def _with_user_features(spine: DataFrame, log: DataFrame, features: Sequence[str] = fam.ALL_FEATURES) -> DataFrame:
-    return spine.join(fam.key_features(log, fam.USER_KEYS, features), "user_id", "left")
+    return spine.join(_of_users(log, heavy, make), "user_id", "left")
 
 
 def _with_profile(spine: DataFrame, info: DataFrame) -> DataFrame:
@@ -177,10 +198,10 @@ def read_matrix_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_blocks(log: DataFrame, info: DataFrame, pairs: DataFrame, out_dir: str) -> None:
     """Write the four blocks as CSV folders; the features of pairs and of users are each computed once."""
-    spark, spine = log.sparkSession, labelled_pairs(pairs)
+    spark, spine, heavy = log.sparkSession, labelled_pairs(pairs), fam.heavy_users(log)
     families = {
-        "pair": _with_profile(_with_pair_features(spine, log), info),
-        "user": _with_user_features(spine, log),
+        "pair": _with_profile(_with_pair_features(spine, log, heavy=heavy), info),
+        "user": _with_user_features(spine, log, heavy=heavy),
     }
     for family, features in families.items():
         path = f"{out_dir}/features/{family}"

@@ -169,3 +169,35 @@ def test_facts_of_a_user_lie_in_few_partitions(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert set(used) == {1, 2} and all(1 < n <= 8 for n in used.values())
+
+
+@pytest.mark.parametrize("every,heavy", [(3, [7]), (100, [])])
+def test_blocks_with_and_without_a_heavy_user(spark, scratch, every, heavy):
+    import random
+
+    from .helpers import duck_tables
+
+    # Made-up log: user 7 holds a third of the rows, or few; there are NULLs, repeated rows and rows without a user.
+    rng = random.Random(5)
+    rows = []
+    for i in range(1500):
+        user = 7 if i % every == 0 else rng.choice([None, *range(1, 41)])
+        item = rng.randint(1, 30)
+        cat, day = rng.choice([None, item % 6, item % 4]), rng.choice([None, 511, 631, 1111, 1112])
+        rows.append((user, item, cat, item % 5, 1, day, rng.choice([None, 0, 0, 1, 2, 3, 4]), None))
+    log = spark.createDataFrame(rows + rows[:50], schemas.USER_LOG)
+    pairs = [(user, merchant, (user + merchant) % 2) for user in range(1, 50) for merchant in range(3)]
+    pairs = spark.createDataFrame(pairs + pairs[:9], schemas.TRAIN_PAIRS)
+    info = spark.createDataFrame([(7, 3, 1), (7, 2, None), (8, None, 0)], schemas.USER_INFO)
+    assert fam.heavy_users(log) == heavy
+    con = duck_tables({"user_log": log, "user_info": info, "train_pairs": pairs})
+    assert_matches_sql(features.matrix_via_blocks(spark, log, info, pairs, scratch), con, features.FEATURE_MATRIX_SQL)
+
+
+def test_rows_of_usual_users_are_shuffled_once(spark, odd):
+    log, pairs = tables.user_log(spark, odd), tables.train_pairs(spark, odd)
+    rows = fam.rows_of_pairs(log, pairs, spread=False)
+    for table, keys in ((log, fam.USER_KEYS), (rows, fam.PAIR_KEYS)):
+        plan = fam.key_features(table, keys, spread=False)._jdf.queryExecution().executedPlan().toString()
+        above_facts, below = plan.split("Generate")
+        assert "Exchange" not in above_facts and "Exchange" in below
